@@ -67,14 +67,16 @@ def append_default_member(dim: DataFrame, text: str, number: int) -> DataFrame:
     return dim.unionByName(row)
 
 
-def add_surrogate_key(df: DataFrame, name: str) -> DataFrame:
-    """Add a unique long id per row, repeats included.
+def add_surrogate_key(df: DataFrame, name: str, offset: int = 0) -> DataFrame:
+    """Add a unique long id per row, repeats included, all of them at least ``offset``.
 
     Ids come from the partition index and the row position inside it: unique without
     a shuffle or a global sort, with gaps. When the rows reach this step through
-    narrow operators only, a recomputed task reproduces the same ids.
+    narrow operators only, a recomputed task reproduces the same ids. ``offset``
+    lets a later batch take ids above those already issued.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    ids = F.monotonically_increasing_id()
+    return df.withColumn(name, ids + F.lit(offset) if offset else ids)
 
 
 def stack_columns(parts: Sequence[tuple[DataFrame, str]], name: str) -> DataFrame:

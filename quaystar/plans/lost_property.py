@@ -265,11 +265,15 @@ def attach_station_and_temperatures(
 
 
 def loss_declaration_fact(
-    typed_loss: DataFrame, stations: DataFrame, temperatures: DataFrame, zone: str = LOCAL_ZONE
+    typed_loss: DataFrame,
+    stations: DataFrame,
+    temperatures: DataFrame,
+    zone: str = LOCAL_ZONE,
+    id_offset: int = 0,
 ) -> DataFrame:
     """The loss fact: every loss at a known station or none, with temperatures and a unique id."""
     rows = attach_station_and_temperatures(typed_loss, stations, temperatures, zone)
-    return add_surrogate_key(rows, "declaration_id").select(*LOSS_FACT_SCHEMA.fieldNames())
+    return add_surrogate_key(rows, "declaration_id", id_offset).select(*LOSS_FACT_SCHEMA.fieldNames())
 
 
 def repaired_found_rows(rows: DataFrame) -> DataFrame:
@@ -281,11 +285,15 @@ def repaired_found_rows(rows: DataFrame) -> DataFrame:
 
 
 def declared_and_found_fact(
-    typed_found: DataFrame, stations: DataFrame, temperatures: DataFrame, zone: str = LOCAL_ZONE
+    typed_found: DataFrame,
+    stations: DataFrame,
+    temperatures: DataFrame,
+    zone: str = LOCAL_ZONE,
+    id_offset: int = 0,
 ) -> DataFrame:
     """The found-item fact: repaired recovery time, delay before recovery, temperatures, unique id."""
     rows = repaired_found_rows(attach_station_and_temperatures(typed_found, stations, temperatures, zone))
-    return add_surrogate_key(rows, "found_id").select(*FOUND_FACT_SCHEMA.fieldNames())
+    return add_surrogate_key(rows, "found_id", id_offset).select(*FOUND_FACT_SCHEMA.fieldNames())
 
 
 def loss_checks() -> list[quality.Check]:
@@ -308,9 +316,25 @@ class LostPropertySources:
     """
 
     spark: SparkSession
-    sources_dir: str
+    sources_dir: str | None
     zone: str = LOCAL_ZONE
 
+    @classmethod
+    def from_frames(
+        cls,
+        raw_loss: DataFrame,
+        raw_found: DataFrame,
+        raw_registry: DataFrame,
+        raw_temperatures: DataFrame,
+        zone: str = LOCAL_ZONE,
+    ) -> LostPropertySources:
+        """Sources given as DataFrames with the raw columns, for instance one batch of reports."""
+        s = cls(raw_loss.sparkSession, None, zone)
+        s.__dict__.update(
+            raw_loss=raw_loss, raw_found=raw_found, raw_registry=raw_registry, raw_temperatures=raw_temperatures
+        )
+        return s
+
     @cached_property
     def raw_loss(self) -> DataFrame:
         return read_source(self.spark, self.sources_dir, LOSS_REPORTS)
@@ -357,6 +381,22 @@ class LostPropertySources:
 
     def quality_report(self) -> DataFrame:
         """Every run-time check of the build, as report rows, in one small job per table."""
+        return self.quality_report_of(
+            {
+                "stations": self.stations,
+                "time": self.time,
+                "loss_declaration": self.loss_fact,
+                "declared_and_found": self.found_fact,
+            }
+        )
+
+    def quality_report_of(self, tables: dict[str, DataFrame]) -> DataFrame:
+        """The checks of the build evaluated on the given tables, for instance persisted ones.
+
+        The two range checks count rows of the inputs before repair: temperatures
+        with the minimum above the maximum, and found items at a known station
+        recovered before they were declared. They report and always pass.
+        """
         found_before_repair = attach_station_and_temperatures(
             self.typed_found, self.stations, self.temperatures, self.zone
         )
@@ -367,9 +407,9 @@ class LostPropertySources:
                     "temperature",
                     [quality.count_where("min_le_max", F.col("min_temperature") > F.col("max_temperature"))],
                 ),
-                quality.check_report(self.stations, "stations", stations_checks()),
-                quality.check_report(self.time, "time", time_checks()),
-                quality.check_report(self.loss_fact, "loss_declaration", loss_checks()),
+                quality.check_report(tables["stations"], "stations", stations_checks()),
+                quality.check_report(tables["time"], "time", time_checks()),
+                quality.check_report(tables["loss_declaration"], "loss_declaration", loss_checks()),
                 quality.check_report(
                     found_before_repair,
                     "declared_and_found",
@@ -379,6 +419,6 @@ class LostPropertySources:
                         )
                     ],
                 ),
-                quality.check_report(self.found_fact, "declared_and_found", found_checks()),
+                quality.check_report(tables["declared_and_found"], "declared_and_found", found_checks()),
             ]
         )
