@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,23 +9,20 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-def _normalise(value: str | None) -> str | None:
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().casefold()
-
-
-@pandas_udf(StringType())
-def _normalise_batch(values: pd.Series) -> pd.Series:
-    return values.map(_normalise, na_action="ignore")
-
-
 def normalised_name(name: Column | str) -> Column:
     """Name under Unicode NFC, trimmed of surrounding blanks and case-folded.
 
     Spark has no NFC or full case folding (``lower`` keeps 'ß'), so this runs as an
     Arrow-batched pandas UDF. Callers apply it to distinct names only, which keeps
-    the Python work proportional to the vocabulary, not to the rows.
+    the Python work proportional to the vocabulary, not to the rows. The function
+    is defined here so that it travels to the executors by value and needs no
+    installed package there.
     """
+
+    def normalise(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return values.map(lambda v: unicodedata.normalize("NFC", v).strip().casefold(), na_action="ignore")
+
     c = F.col(name) if isinstance(name, str) else name
-    return _normalise_batch(c)
+    return pandas_udf(normalise, StringType())(c)

@@ -1,0 +1,66 @@
+"""Type inference for columns of exported text, in one aggregate over the whole table.
+
+A column takes the narrowest candidate type that every non-empty value parses as;
+columns named as pinned stay text whatever they look like, because a code such as
+``0087`` read as a number loses its leading zeros.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quaystar.functions.timeparse import parse_instant
+
+# Candidate types, narrowest first, with how a text value is tested against each.
+_CANDIDATES: list[tuple[str, callable]] = [
+    ("bigint", lambda c: c.try_cast("bigint")),
+    ("double", lambda c: c.try_cast("double")),
+    ("date", lambda c: F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))),
+    ("timestamp", parse_instant),
+    ("boolean", lambda c: F.when(F.lower(c).isin("true", "false"), F.lit(True))),
+]
+
+
+def _text(c: Column) -> Column:
+    return F.when(F.trim(c) != F.lit(""), c)
+
+
+def infer_text_types(df: DataFrame, source: str, pinned_text: Iterable[str] = ()) -> DataFrame:
+    """One row per column: the inferred type, whether it was pinned to text, and the final type.
+
+    Columns that are not text are rendered as text first, as an export would write
+    them. ``leading_zero_values`` counts all-digit values starting with 0, which an
+    integer type would alter.
+    """
+    pinned = set(pinned_text)
+    aggs, names = [], []
+    for i, f in enumerate(df.schema.fields):
+        c = _text(F.col(f.name).cast("string"))
+        names.append(f.name)
+        aggs.append(F.count(c).alias(f"_n{i}"))
+        aggs.append(F.count_if(c.rlike(r"^0[0-9]+$")).alias(f"_z{i}"))
+        for j, (_, test) in enumerate(_CANDIDATES):
+            aggs.append(F.count(test(c)).alias(f"_p{i}_{j}"))
+    agg = df.agg(*aggs)
+    rows = []
+    for i, name in enumerate(names):
+        n = F.col(f"_n{i}")
+        inferred = F.lit("string")
+        for j in reversed(range(len(_CANDIDATES))):
+            inferred = F.when((n > 0) & (F.col(f"_p{i}_{j}") == n), F.lit(_CANDIDATES[j][0])).otherwise(inferred)
+        is_pinned = F.lit(name in pinned)
+        rows.append(
+            F.struct(
+                F.lit(source).alias("source"),
+                F.lit(name).alias("column_name"),
+                inferred.alias("inferred_type"),
+                is_pinned.alias("pinned"),
+                F.when(is_pinned, F.lit("string")).otherwise(inferred).alias("final_type"),
+                n.alias("non_empty_values"),
+                F.col(f"_z{i}").alias("leading_zero_values"),
+            )
+        )
+    return agg.select(F.inline(F.array(*rows)))
