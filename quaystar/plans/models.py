@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -46,11 +47,14 @@ def recovery_features(found_fact: DataFrame, stations: DataFrame) -> DataFrame:
 def recovery_pipeline() -> Pipeline:
     """Index and one-hot encode the categorical inputs, then fit a regularised logistic regression.
 
-    Values unseen in training fall into an extra bucket instead of failing.
+    One indexer covers all columns, so their vocabularies are counted in a single
+    pass. Values unseen in training fall into an extra bucket instead of failing.
     """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL_FEATURES,
+        outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
@@ -58,14 +62,21 @@ def recovery_pipeline() -> Pipeline:
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def score_recovery(found_fact: DataFrame, stations: DataFrame, last_training_year: int = 2021, scored_year: int = 2022) -> DataFrame:
-    """Fit on local years up to ``last_training_year`` and score every item of ``scored_year``."""
+    """Fit on local years up to ``last_training_year`` and score every item of ``scored_year``.
+
+    The training rows are persisted for the fit, which passes over them once per
+    optimiser iteration; scoring stays lazy.
+    """
     rows = recovery_features(found_fact, stations)
-    train = rows.where(F.col("year") <= last_training_year)
-    model = recovery_pipeline().fit(train)
+    train = rows.where(F.col("year") <= last_training_year).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = recovery_pipeline().fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(rows.where(F.col("year") == scored_year))
     return scored.select(
         "date_and_time",
