@@ -11,6 +11,7 @@ reports and is deduplicated with a partial aggregation.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,6 +38,7 @@ from quaystar.functions.timeparse import (
 )
 from quaystar.operators import quality
 from quaystar.operators.transforms import add_surrogate_key, append_default_member, stack_columns
+from quaystar.sources import exports
 from quaystar.sources.raw import read_source
 from quaystar.sources.schemas import COUNTY_TEMPERATURES, FOUND_REPORTS, LOSS_REPORTS, STATION_REGISTRY
 
@@ -163,6 +165,17 @@ def temperature_repair_count(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count_if(F.col("tmin_c") > F.col("tmax_c")).alias("repaired_rows"))
 
 
+def repaired_temperatures_reported(raw: DataFrame) -> tuple[DataFrame, int]:
+    """Repaired temperatures and the number of rows the repair changes, which is logged.
+
+    The temperature series is bounded (counties by days), so counting its inverted
+    rows is one small aggregate; the count never fails the job.
+    """
+    repaired_rows = int(temperature_repair_count(raw).first()[0])
+    logging.getLogger("quaystar").info("temperature rows with the minimum above the maximum: %d", repaired_rows)
+    return repaired_temperatures(raw), repaired_rows
+
+
 # ---------------------------------------------------------------- stations
 
 
@@ -335,6 +348,26 @@ class LostPropertySources:
         )
         return s
 
+    @classmethod
+    def from_exports(
+        cls,
+        spark: SparkSession,
+        loss_csv: str,
+        found_csv: str,
+        registry_json: str,
+        temperatures_csv: str,
+        multi_line: bool = False,
+        zone: str = LOCAL_ZONE,
+    ) -> LostPropertySources:
+        """Sources read from their published exports: semicolon text for reports and temperatures, JSON for the registry."""
+        return cls.from_frames(
+            exports.read_loss_export(spark, loss_csv),
+            exports.read_found_export(spark, found_csv),
+            exports.read_registry_export(spark, registry_json, multi_line),
+            exports.read_temperature_export(spark, temperatures_csv),
+            zone,
+        )
+
     @cached_property
     def raw_loss(self) -> DataFrame:
         return read_source(self.spark, self.sources_dir, LOSS_REPORTS)

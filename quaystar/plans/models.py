@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -74,9 +74,11 @@ def score_recovery(found_fact: DataFrame, stations: DataFrame, last_training_yea
     rows = recovery_features(found_fact, stations)
     train = rows.where(F.col("year") <= last_training_year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = recovery_pipeline().fit(train)
+        fitted = recovery_pipeline().fit(train)
     finally:
         train.unpersist()
+    # Keep only the coefficients: the training summary holds the session, which must not travel with tasks.
+    model = PipelineModel(stages=[*fitted.stages[:-1], fitted.stages[-1].copy()])
     scored = model.transform(rows.where(F.col("year") == scored_year))
     return scored.select(
         "date_and_time",
@@ -139,3 +141,33 @@ def weekday_mean_forecast(daily: DataFrame, horizon_days: int = 28, history_week
 def daily_loss_volume_forecast(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Daily loss declarations per station forecast for the four weeks after the last observed day."""
     return weekday_mean_forecast(daily_station_counts(LostPropertySources(spark, sources_dir).loss_fact))
+
+
+def forecast_backtest(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+    """Hold out the last ``horizon_days`` of history, forecast them from the weeks before, and score.
+
+    One row per station: the root mean squared error of the weekday-mean forecast
+    over the held-out days, and that of forecasting zero, as a floor any forecast
+    should beat. Squared error suits a mean forecast; with daily counts below one,
+    absolute error would favour always forecasting zero. Days without a declaration
+    count as 0 on both sides.
+    """
+    end = daily.agg(F.max("day")).first()[0]
+    if end is None:
+        return daily.sparkSession.createDataFrame(
+            [], "station_id string, held_out_days int, forecast_rmse double, zero_rmse double"
+        )
+    cutoff = F.date_sub(F.lit(end), horizon_days)
+    forecast = weekday_mean_forecast(daily.where(F.col("day") <= cutoff), horizon_days, history_weeks)
+    actual = daily.where(F.col("day") > cutoff).select("station_id", "day", "losses")
+    joined = forecast.join(actual, ["station_id", "day"], "left").fillna(0, subset=["losses"])
+    return joined.groupBy("station_id").agg(
+        F.count(F.lit(1)).cast("int").alias("held_out_days"),
+        F.sqrt(F.avg(F.pow(F.col("forecast_losses") - F.col("losses"), 2))).alias("forecast_rmse"),
+        F.sqrt(F.avg(F.pow(F.col("losses").cast("double"), 2))).alias("zero_rmse"),
+    )
+
+
+def daily_loss_forecast_backtest(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Accuracy of the daily loss forecast per station on the last four weeks, held out."""
+    return forecast_backtest(daily_station_counts(LostPropertySources(spark, sources_dir).loss_fact))

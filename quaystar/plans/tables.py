@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystar.plans.lost_property import LostPropertySources, flatten_registry
+from quaystar.plans.lost_property import LostPropertySources, flatten_registry, repaired_temperatures_reported
 
 
 def loss_reports_typed_load(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -27,8 +27,13 @@ def station_registry_flatten(spark: SparkSession, sources_dir: str) -> DataFrame
 
 
 def temperature_range_repair(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """County temperatures with project names, maxima below the minimum raised to it."""
-    return LostPropertySources(spark, sources_dir).temperatures
+    """County temperatures with project names, maxima below the minimum raised to it.
+
+    The number of repaired rows is counted and logged as a side output; see
+    ``repaired_temperatures_reported``.
+    """
+    repaired, _ = repaired_temperatures_reported(LostPropertySources(spark, sources_dir).raw_temperatures)
+    return repaired
 
 
 def stations_dimension(spark: SparkSession, sources_dir: str) -> DataFrame:

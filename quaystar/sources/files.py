@@ -23,7 +23,8 @@ def read_delimited(
     """Read delimited text with a header and a declared schema, rename columns, fill NULLs.
 
     Columns bind by position to the declared schema; with the default permissive mode
-    a value that does not parse becomes NULL and the row is kept.
+    a value that does not parse becomes NULL and the row is kept. Surrounding blanks
+    are kept: names typed with trailing blanks are data.
     """
     df = (
         spark.read.schema(schema)
@@ -31,6 +32,8 @@ def read_delimited(
         .option("sep", sep)
         .option("mode", mode)
         .option("enforceSchema", enforce_schema)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     if rename:

@@ -77,3 +77,11 @@ def test_forecast_covers_each_station_for_four_weeks(spark, sf001):
     per_station = fc.groupBy("station_id").count().collect()
     assert per_station and all(r["count"] == 28 for r in per_station)
     assert fc.where("forecast_losses < 0").count() == 0
+
+
+def test_forecast_beats_zero_on_held_out_weeks(spark, sf001):
+    rows = models.daily_loss_forecast_backtest(spark, sf001).collect()
+    assert rows and all(r.held_out_days == 28 for r in rows)
+    total_forecast = sum(r.forecast_rmse for r in rows)
+    total_zero = sum(r.zero_rmse for r in rows)
+    assert total_forecast < total_zero

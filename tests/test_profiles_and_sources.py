@@ -113,3 +113,20 @@ def test_pandas_and_spark_agree_on_repeated_rows(spark, data_root):
     dups = dict(_rows(profiles.profile_duplicate_rows(spark, folder)))
     found = pd.read_parquet(os.path.join(folder, "found_reports.parquet"))
     assert dups["found_reports"] == len(found) - len(found.drop_duplicates())
+
+
+def test_temperature_repair_reports_its_count(spark, sf001):
+    from quaystar.plans.lost_property import LostPropertySources, repaired_temperatures_reported
+
+    raw = LostPropertySources(spark, sf001).raw_temperatures
+    repaired, count = repaired_temperatures_reported(raw)
+    rows = repaired.collect()
+    temps = bf.read(sf001, "county_temperatures")
+    assert count == int((temps.tmin_c > temps.tmax_c).sum())
+    assert all(r.max_temperature is None or r.min_temperature is None or r.max_temperature >= r.min_temperature for r in rows)
+    again, again_count = repaired_temperatures_reported(
+        repaired.selectExpr("date", "county_code as code_insee_departement", "county_name as departement",
+                            "min_temperature as tmin_c", "max_temperature as tmax_c", "avg_temperature as tmoy_c")
+    )
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+    assert again_count == 0
