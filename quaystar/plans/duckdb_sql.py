@@ -285,3 +285,101 @@ BY_QUERY = {
     "profile_row_counts": PROFILE_ROW_COUNTS,
     "profile_duplicate_keys": PROFILE_DUPLICATE_KEYS,
 }
+
+
+# Columns of each raw source as stored, for the profile statements.
+_LOSS_COLUMNS = ["date", "gare", "code_uic", "nature_objets", "type_objets", "type_enregistrement"]
+_FOUND_COLUMNS = ["date", "date_restitution", "gare", "code_uic", "nature_objets", "type_objets", "type_enregistrement"]
+_TEMPERATURE_COLUMNS = ["date", "code_insee_departement", "departement", "tmin_c", "tmax_c", "tmoy_c"]
+_REGISTRY_TOP = ["recordid", "datasetid", "record_timestamp"]
+_REGISTRY_FIELDS = [
+    "adresse_cp", "alias_libelle_noncontraint", "code", "commune_code", "commune_libellemin",
+    "departement_libellemin", "departement_numero", "gare", "gare_nbpltf",
+    "latitude_entreeprincipale_wgs84", "longitude_entreeprincipale_wgs84", "segmentdrg_libelle",
+    "tvs", "tvss", "uic_code", "wgs_84",
+]
+_FLOAT_COLUMNS = {"tmin_c", "tmax_c", "tmoy_c"}
+
+
+def _null_count(source: str, name: str, expr: str) -> str:
+    missing = f"{expr} IS NULL" + (f" OR isnan({expr})" if name in _FLOAT_COLUMNS else "")
+    return f"SELECT '{source}' AS source, '{name}' AS column_name, count(*) FILTER (WHERE {missing}) AS null_count FROM {source}"
+
+
+PROFILE_NULL_COUNTS = "\nUNION ALL\n".join(
+    [_null_count("station_registry", c, c) for c in _REGISTRY_TOP]
+    + [_null_count("station_registry", f"fields.{m}", f"fields.{m}") for m in _REGISTRY_FIELDS]
+    + [_null_count("station_registry", "geometry", "geometry")]
+    + [_null_count("loss_reports", c, c) for c in _LOSS_COLUMNS]
+    + [_null_count("found_reports", c, c) for c in _FOUND_COLUMNS]
+    + [_null_count("county_temperatures", c, c) for c in _TEMPERATURE_COLUMNS]
+)
+
+PROFILE_DUPLICATE_ROWS = """
+SELECT 'station_registry' AS source, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM station_registry)) AS surplus_rows
+FROM station_registry
+UNION ALL
+SELECT 'loss_reports', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loss_reports)) FROM loss_reports
+UNION ALL
+SELECT 'found_reports', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM found_reports)) FROM found_reports
+UNION ALL
+SELECT 'county_temperatures', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM county_temperatures))
+FROM county_temperatures
+"""
+
+PROFILE_DATE_RANGE = f"""
+SELECT 'loss_reports' AS source, 'date' AS column_name,
+       min(CASE WHEN {_instant('date')} IS NOT NULL THEN CAST(substr(date, 1, 10) AS DATE) END),
+       max(CASE WHEN {_instant('date')} IS NOT NULL THEN CAST(substr(date, 1, 10) AS DATE) END)
+FROM loss_reports
+UNION ALL
+SELECT 'found_reports', 'date',
+       min(CASE WHEN {_instant('date')} IS NOT NULL THEN CAST(substr(date, 1, 10) AS DATE) END),
+       max(CASE WHEN {_instant('date')} IS NOT NULL THEN CAST(substr(date, 1, 10) AS DATE) END)
+FROM found_reports
+UNION ALL
+SELECT 'found_reports', 'date_restitution',
+       min(CASE WHEN {_instant('date_restitution')} IS NOT NULL THEN CAST(substr(date_restitution, 1, 10) AS DATE) END),
+       max(CASE WHEN {_instant('date_restitution')} IS NOT NULL THEN CAST(substr(date_restitution, 1, 10) AS DATE) END)
+FROM found_reports
+UNION ALL
+SELECT 'county_temperatures', 'date', min(date), max(date) FROM county_temperatures
+"""
+
+
+def _validation(source: str, column: str, required: bool, timestamp: bool) -> str:
+    invalid = f"count(*) FILTER (WHERE {column} IS NOT NULL AND {_instant(column)} IS NULL)" if timestamp else "0"
+    return (
+        f"SELECT '{source}' AS source, '{column}' AS column_name, {str(required).lower()} AS required, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS null_count, {invalid} AS invalid_count FROM {source}"
+    )
+
+
+SOURCE_VALIDATION_REPORT = "\nUNION ALL\n".join(
+    [_validation("loss_reports", c, c in ("date", "nature_objets", "type_objets", "type_enregistrement"), c == "date")
+     for c in _LOSS_COLUMNS]
+    + [_validation("found_reports", c, c in ("date", "nature_objets", "type_objets", "type_enregistrement"),
+                   c in ("date", "date_restitution")) for c in _FOUND_COLUMNS]
+    + [_validation("county_temperatures", c, False, False) for c in _TEMPERATURE_COLUMNS]
+)
+
+STATION_NAME_COLLISIONS = """
+WITH s AS (
+    SELECT coalesce(fields.uic_code, 'NOT_A_STATION') AS station_id,
+           coalesce(fields.alias_libelle_noncontraint, 'NOT_A_STATION') AS station_name
+    FROM station_registry
+)
+SELECT station_name, count(DISTINCT station_id) AS station_count, list_sort(list(DISTINCT station_id)) AS station_ids
+FROM s WHERE station_id <> 'NOT_A_STATION'
+GROUP BY station_name HAVING count(DISTINCT station_id) >= 2
+"""
+
+BY_QUERY.update(
+    {
+        "profile_null_counts": PROFILE_NULL_COUNTS,
+        "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS,
+        "profile_date_range": PROFILE_DATE_RANGE,
+        "source_validation_report": SOURCE_VALIDATION_REPORT,
+        "station_name_collisions": STATION_NAME_COLLISIONS,
+    }
+)

@@ -11,7 +11,11 @@ from quaystar.plans import analytics, duckdb_sql, profiles
 
 QUERIES = {**{n: getattr(analytics, n) for n in duckdb_sql.BY_QUERY if hasattr(analytics, n)},
            "profile_row_counts": profiles.profile_row_counts,
-           "profile_duplicate_keys": profiles.profile_duplicate_keys}
+           "profile_duplicate_keys": profiles.profile_duplicate_keys,
+           "profile_null_counts": profiles.profile_null_counts,
+           "profile_duplicate_rows": profiles.profile_duplicate_rows,
+           "profile_date_range": profiles.profile_date_range,
+           "source_validation_report": profiles.source_validation_report}
 ORDERED = {"top_stations_by_losses", "top_years_by_losses", "top_stations_by_found_items",
            "top_property_natures_by_losses", "recovery_rate_by_station"}
 
@@ -40,6 +44,8 @@ def _norm(row):
             out.append(round(v, 9))
         elif isinstance(v, dt.datetime):
             out.append(v.date())
+        elif isinstance(v, list):
+            out.append(tuple(v))
         else:
             out.append(v)
     return tuple(out)
