@@ -383,3 +383,47 @@ BY_QUERY.update(
         "station_name_collisions": STATION_NAME_COLLISIONS,
     }
 )
+
+
+TEMPERATURE_RANGE_REPAIR = """
+SELECT date, code_insee_departement AS county_code, departement AS county_name,
+       tmin_c AS min_temperature,
+       CASE WHEN tmax_c < tmin_c THEN tmin_c ELSE tmax_c END AS max_temperature,
+       tmoy_c AS avg_temperature
+FROM county_temperatures
+"""
+
+
+def _float_text(member: str) -> str:
+    v = f"TRY_CAST(fields.{member} AS FLOAT)"
+    return f"CASE WHEN isnan({v}) OR isinf({v}) THEN NULL ELSE {v} END"
+
+
+STATION_REGISTRY_FLATTEN = f"""
+SELECT coalesce(fields.uic_code, 'NOT_A_STATION') AS station_id,
+       coalesce(fields.alias_libelle_noncontraint, 'NOT_A_STATION') AS station_name,
+       {_float_text('latitude_entreeprincipale_wgs84')} AS station_latitude,
+       {_float_text('longitude_entreeprincipale_wgs84')} AS station_longitude,
+       fields.commune_code AS station_city_code,
+       fields.commune_libellemin AS station_city_name,
+       fields.departement_numero AS station_county_code,
+       fields.departement_libellemin AS station_county_name,
+       fields.adresse_cp AS station_postal_code,
+       TRY_CAST(fields.gare_nbpltf AS INTEGER) AS station_number_of_platforms,
+       fields.segmentdrg_libelle AS station_category
+FROM station_registry
+"""
+
+STATIONS_DIMENSION = STATION_REGISTRY_FLATTEN + """
+UNION ALL
+SELECT 'NOT_A_STATION', 'NOT_A_STATION', CAST(-999 AS FLOAT), CAST(-999 AS FLOAT), 'NOT_A_STATION', 'NOT_A_STATION',
+       'NOT_A_STATION', 'NOT_A_STATION', 'NOT_A_STATION', -999, 'NOT_A_STATION'
+"""
+
+BY_QUERY.update(
+    {
+        "temperature_range_repair": TEMPERATURE_RANGE_REPAIR,
+        "station_registry_flatten": STATION_REGISTRY_FLATTEN,
+        "stations_dimension": STATIONS_DIMENSION,
+    }
+)

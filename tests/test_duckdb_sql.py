@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from quaystar.plans import analytics, duckdb_sql, profiles
+from quaystar.plans import analytics, duckdb_sql, profiles, tables
 
 QUERIES = {**{n: getattr(analytics, n) for n in duckdb_sql.BY_QUERY if hasattr(analytics, n)},
            "profile_row_counts": profiles.profile_row_counts,
@@ -15,7 +15,10 @@ QUERIES = {**{n: getattr(analytics, n) for n in duckdb_sql.BY_QUERY if hasattr(a
            "profile_null_counts": profiles.profile_null_counts,
            "profile_duplicate_rows": profiles.profile_duplicate_rows,
            "profile_date_range": profiles.profile_date_range,
-           "source_validation_report": profiles.source_validation_report}
+           "source_validation_report": profiles.source_validation_report,
+           "temperature_range_repair": tables.temperature_range_repair,
+           "station_registry_flatten": tables.station_registry_flatten,
+           "stations_dimension": tables.stations_dimension}
 ORDERED = {"top_stations_by_losses", "top_years_by_losses", "top_stations_by_found_items",
            "top_property_natures_by_losses", "recovery_rate_by_station"}
 
