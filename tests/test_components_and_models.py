@@ -85,3 +85,26 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, sf001):
     total_forecast = sum(r.forecast_rmse for r in rows)
     total_zero = sum(r.zero_rmse for r in rows)
     assert total_forecast < total_zero
+
+
+def test_forecast_values_match_pandas(spark, sf001):
+    import datetime as dt
+
+    fact = bf.loss_fact(sf001)
+    real = fact[(fact.station_id != bf.DEFAULT) & fact.date_and_time.notna()]
+    days = bf.local(real.date_and_time).dt.date
+    daily = real.assign(day=days).groupby(["station_id", "day"]).size()
+    end = max(d for _, d in daily.index)
+    start = end - dt.timedelta(days=55)
+    expected = {}
+    stations = {s for s, _ in daily.index}
+    for s in stations:
+        for k in range(1, 29):
+            day = end + dt.timedelta(days=k)
+            total = sum(
+                n for (st, d), n in daily.items() if st == s and d >= start and d.weekday() == day.weekday()
+            )
+            expected[(s, day)] = total / 8.0
+    got = {(r.station_id, r.day): r.forecast_losses for r in models.daily_loss_volume_forecast(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in expected)
