@@ -92,3 +92,21 @@ def test_calendar_join_equals_derived_parts(spark, folder):
         assert derived.exceptAll(joined).count() == 0 and joined.exceptAll(derived).count() == 0
     finally:
         persisted.unpersist()
+
+
+def test_found_items_needing_repair_rows(spark, folder):
+    raw = bf.read(folder, "found_reports")
+    d, r = bf.parse(raw.date), bf.parse(raw.date_restitution)
+    early = (r < d).fillna(False)
+    sub = raw[early]
+    expected = list(zip(
+        _micros(d[early]), _micros(r[early]), sub.code_uic.where(sub.code_uic.notna(), bf.DEFAULT),
+        sub.nature_objets, sub.type_objets,
+        [round((a - b).total_seconds() / 3600.0, 9) for a, b in zip(d[early], r[early])],
+    ))
+    df = analytics.found_items_needing_repair(spark, folder)
+    got = [
+        tuple(x[:5]) + (round(x[5], 9),)
+        for x in _spark_micros(_spark_micros(df, "date_and_time"), "recovery_date").collect()
+    ]
+    assert _multiset(got) == _multiset(expected)
