@@ -196,3 +196,13 @@ def test_registry_filter_reaches_scan(spark, sf001):
     q = s.raw_loss.where(F.col("code_uic") == "0011637307").select("date")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(code_uic), EqualTo(code_uic,0011637307)]" in plan
+
+
+def test_reloaded_facts_equal_recomputed_facts_ids_included(spark, sf0001, scratch):
+    root = os.path.join(scratch, "star")
+    star_schema.build_star_schema(spark, sf0001, root)
+    s = LostPropertySources(spark, sf0001)
+    for name, built in [("loss_declaration", s.loss_fact), ("declared_and_found", s.found_fact)]:
+        back = star_schema.read_star_table(spark, root, name)
+        assert back.columns == built.columns
+        assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
