@@ -1,11 +1,12 @@
-"""Connected components of a bipartite graph of ids and the keys they share.
-
-Ids are linked when they appear with the same key; every id gets the smallest id
-of its component. The labels propagate by minimum in rounds of two grouped joins
-(id to key, key to id) until no label changes. The state is one row per id and
-one per edge, never a group of rows gathered in one task, and each round's labels
-are checkpointed to the shared checkpoint folder so the lineage stays short and
-a lost executor recomputes only one round.
+"""Connected components by alternating large-star and small-star steps.
+
+Each step replaces a node's links by links to the smallest node it can see, so a
+chain of n nodes settles in a number of steps that grows with the logarithm of n
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A step is
+one grouped minimum, combined before the shuffle, and one equi-join that adaptive
+execution can split, so a node with very many links never gathers in one task.
+The links are checkpointed after every pair of steps, so a lost executor repeats
+one pair of steps only.
 """
 
 from __future__ import annotations
@@ -16,31 +17,62 @@ from pyspark.sql import functions as F
 from quaystar.workspace import shared_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component of every node.
+def _linked_to_least(links: DataFrame) -> DataFrame:
+    """Links (u, v) joined with ``least``, the smallest of u and all its v."""
+    least = links.groupBy("u").agg(F.min("v").alias("least"))
+    return links.join(least, "u").withColumn("least", F.least("u", "least"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return _linked_to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    starred = _linked_to_least(links)
+    moved = starred.select(F.col("v").alias("u"), F.col("least").alias("v"))
+    own = starred.select("u", F.col("least").alias("v"))
+    return moved.unionByName(own).where("u <> v").distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Smallest node of the component of every linked node, itself excepted.
+
+    ``links`` has two columns of one ordered type; direction, repeats, self-links and
+    rows with a NULL end do not matter. Returns ``node`` and ``component``, one row
+    per node that is not the smallest of its component; nodes without a row are
+    their own component. Runs until the links settle, however long the chains are.
+    """
+    shared_root(links.sparkSession)
+    a, b = links.columns
+    current = (
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct().checkpoint()
+    )
+    state = None
+    while True:
+        digest = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
+        ).first()
+        if tuple(digest) == state or digest[0] == 0:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        state = tuple(digest)
+        current = _small_star(_large_star(current)).checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every node, where nodes are linked when they share a key.
 
-    ``nodes`` has one column ``id``; ``edges`` has ``id`` and ``key`` (one row per
-    distinct pair). Returns ``id``, ``component`` (smallest id of its component)
-    and ``component_size``. Ids with no edge form components of one.
+    ``nodes`` has one column ``id``; ``edges`` has ``id`` and ``key``. Returns ``id``,
+    ``component`` (smallest id of its component) and ``component_size``. Ids with no
+    edge form components of one.
     """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    edges = edges.select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offered"))
-        updated = (
-            labels.join(offered, "id", "left")
-            .select("id", F.least("label", F.coalesce("offered", "label")).alias("label"), "label")
-            .toDF("id", "label", "previous")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("previous")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "component_size")
+    least = edges.groupBy("key").agg(F.min("id").alias("least"))
+    found = link_components(edges.join(least, "key").select("id", "least"))
+    labels = (
+        nodes.select("id")
+        .distinct()
+        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("id", "component", "component_size")

@@ -40,6 +40,13 @@ def test_components_on_a_chain(spark):
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "e": ("e", 1), "f": ("f", 2), "g": ("f", 2)}
 
 
+def test_long_chain_settles(spark):
+    codes = spark.range(500)
+    edges = codes.selectExpr("id", "id as key").union(codes.selectExpr("id", "id + 1 as key"))
+    got = connected_components(codes, edges).collect()
+    assert len(got) == 500 and {(r.component, r.component_size) for r in got} == {(0, 500)}
+
+
 def test_station_code_components_match_union_find(spark, sf001):
     pairs, nodes = set(), set()
     reg = bf.read(sf001, "station_registry")
