@@ -15,7 +15,7 @@ the cheaper of the two.
 
 Only components are wanted, not all pairs of a group. So each list first compares
 its members with the one that has least of its own (the original of a group of
-copies), and then only members of different components with each other. Equal sets
+copies; a set in many lists takes the one it meets most often), and then only members of different components with each other. Equal sets
 are one set from the start.
 """
 
@@ -28,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaystar.llm.selection import with_ids
+from quaystar.llm.selection import join_on_id
 from quaystar.llm.textbatches import map_texts, text_bytes, text_slices
 from quaystar.llm.words import mixed, shingle_sets
 from quaystar.operators.components import link_components
-from quaystar.workspace import shared_root
+from quaystar.workspace import shared_root, stored
 
 SLICE_BYTES = 1 << 20
 COUNTED_AT_ONCE = 3_000_000
@@ -153,21 +153,28 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return fits & (at(a, "key") != at(b, "key")) & ((at(a, "role") != INDEXED) | (at(b, "role") != INDEXED))
 
 
-def _as_pairs(joined: DataFrame) -> DataFrame:
-    return joined.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
+def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The set of each wanted document beside every ``pair`` it is wanted for; ``wanted`` has ``doc_id`` and ``pair``."""
 
+    def convert(part: pa.RecordBatch) -> dict:
+        hub, member = part.column(0).flatten()
+        return {"hub": hub, "member": member, "shingles": [s.tobytes() for s in _sets(part, words)]}
 
-def linked_pairs(docs: DataFrame, keyed: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (keys a, b) whose sets are alike enough, by their true intersection."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    owners = keyed.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key", "left_semi")
+    texts = join_on_id(docs, wanted)
+    return map_texts(texts, convert, "hub long, member long, shingles binary", "pair", slice_bytes=SLICE_BYTES)
 
-    def convert(part: pa.RecordBatch) -> dict:
-        sets = _sets(part, words)
-        return {"key": pa.array(map(_set_key, sets), pa.int64()), "shingles": [s.tobytes() for s in sets]}
 
-    sets = map_texts(with_ids(docs, owners), convert, "key long, shingles binary", slice_bytes=SLICE_BYTES).dropDuplicates(["key"])
-    both = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+def linked_pairs(docs: DataFrame, keyed: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (keys ``hub`` and ``member``) whose sets are alike enough, by their true intersection.
+
+    A member's set travels once per pair, straight from the scan of its text to its hub's set.
+    """
+    owner = keyed.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    pair = F.struct("hub", "member").alias("pair")
+    members = pairs.join(owner.withColumnRenamed("key", "member"), "member").select("doc_id", pair)
+    hubs = pairs.select("hub").distinct().join(owner.withColumnRenamed("key", "hub"), "hub")
+    of_hubs = _sets_of(docs, hubs.select("doc_id", F.struct("hub", F.col("hub").alias("member")).alias("pair")), words)
+    both = _sets_of(docs, members, words).join(of_hubs.select("hub", F.col("shingles").alias("of_hub")), "hub")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,9 +183,9 @@ def linked_pairs(docs: DataFrame, keyed: DataFrame, pairs: DataFrame, words: int
                 x, y = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 alike.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["hub", "member"]).filter(pa.array(alike, pa.bool_()))
 
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
+    return both.select("hub", "member", "shingles", "of_hub").mapInArrow(compare, "hub long, member long").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -198,19 +205,26 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     total = keyed.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     rows = signatures(docs, words, percent, common_shingles(docs, words, total))
     shared = rows.groupBy("signature").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    lists = rows.join(shared.select("signature"), "signature", "left_semi").distinct().checkpoint()
+    lists = stored(rows.join(shared.select("signature"), "signature", "left_semi").distinct(), "inverted-lists")
 
     hubs = lists.groupBy("signature").agg(F.min(F.struct("place", "n", "key", "role")).alias("b"))
-    near_hub = _as_pairs(lists.alias("a").join(hubs, "signature").where(_may_link("a", "b", percent))).checkpoint()
-    links = linked_pairs(docs, keyed, near_hub, words, percent).checkpoint()
+    near = lists.alias("a").join(hubs, "signature").where(_may_link("a", "b", percent))
+    often = near.groupBy(F.col("a.key").alias("member"), F.col("b.key").alias("hub")).count()
+    pairs = often.groupBy("member").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")).checkpoint()
+    links = linked_pairs(docs, keyed, pairs, words, percent).checkpoint()
     labels = link_components(links).withColumnRenamed("node", "key").checkpoint()
 
-    labelled = lists.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
-    main = labelled.groupBy("signature").agg(F.min(F.struct("place", "n", "key", "component")).alias("hub"))
-    apart = labelled.join(main, "signature").where("component <> hub.component").drop("hub")
-    rest = _as_pairs(
-        apart.alias("a").join(labelled.alias("b"), "signature").where(F.col("a.component") != F.col("b.component")).where(_may_link("a", "b", percent))
-    ).join(near_hub, ["a", "b"], "left_anti").checkpoint()
+    labelled = lists.join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    main = labelled.groupBy("signature").agg(F.min(F.struct("place", "n", "key", "component")).alias("main"))
+    apart = labelled.join(main, "signature").where("component <> main.component").drop("main")
+    differ = F.col("a.component") != F.col("b.component")
+    rest = apart.alias("a").join(labelled.alias("b"), "signature").where(differ & _may_link("a", "b", percent))
+    one, other = (F.struct(f"{side}.n", f"{side}.key") for side in "ab")
+    rest = rest.select(F.least(one, other).alias("hub"), F.greatest(one, other).alias("member")).distinct()
+    rest = rest.select("hub.key", "member.key").toDF("hub", "member")
+    for known in (pairs.select("hub", "member"), pairs.select(F.col("member").alias("hub"), F.col("hub").alias("member"))):
+        rest = rest.join(known, ["hub", "member"], "left_anti")
+    rest = rest.checkpoint()
     if not rest.isEmpty():
         links = links.unionByName(linked_pairs(docs, keyed, rest, words, percent)).checkpoint()
         labels = link_components(links).withColumnRenamed("node", "key")

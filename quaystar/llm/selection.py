@@ -1,17 +1,18 @@
-"""Pick documents by id without moving their texts where the ids are few."""
+"""Join documents with rows about some of them, without moving texts where those rows are few."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is in ``ids`` (or isn't, with ``left_anti``).
+def join_on_id(docs: DataFrame, about: DataFrame, how: str = "inner") -> DataFrame:
+    """``docs`` joined with ``about`` on ``doc_id``.
 
-    ``ids`` is counted first: up to ``BROADCAST_IDS`` rows are broadcast, more are joined by a shuffle.
+    ``about`` is counted first: up to ``BROADCAST_ROWS`` rows are broadcast to the scan of
+    the texts, more are joined by a shuffle.
     """
-    ids = ids.select("doc_id").distinct().checkpoint()
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+    about = about.checkpoint()
+    return docs.join(F.broadcast(about) if about.count() <= BROADCAST_ROWS else about, "doc_id", how)
