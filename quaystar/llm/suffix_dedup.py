@@ -32,8 +32,11 @@ from quaystar.workspace import shared_root, stored
 PIECE = 16
 #: Strings per segment at most, so one 64-bit mask tells which are removed.
 SEGMENT = 63
-SLICE_BYTES = 1 << 20
-SORTED_AT_ONCE = 1 << 21
+SLICE_BYTES = 1 << 18
+#: Up to so many hashes of repeated pieces are sent to the tasks that read the texts; more are joined by a shuffle.
+BROADCAST_PIECES = 4_000_000
+#: Bytes of segments whose suffixes are sorted together, unless one piece has more; small sorts stay in the processor's cache.
+SORTED_AT_ONCE = 60_000
 
 
 def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,13 +46,15 @@ def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
         return (np.empty(0, np.int64),) * 4
     data = np.ascontiguousarray(data)
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).astype(np.uint64)
-    least = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])
+    least = (words[:-8] ^ (words[8:] * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15)
+    least ^= least >> np.uint64(32)
+    least *= np.uint64(0xD6E8FEB86659FD93)
     span, wide = length - PIECE + 1, 1
     while 2 * wide <= span:
         least, wide = np.minimum(least[:-wide], least[wide:]), 2 * wide
     if wide < span:
         least = np.minimum(least[: wide - span], least[span - wide :])
-    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
     inside = text[:count] == text[length - 1 :]
     change = np.r_[True, (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]) | (text[1:count] != text[: count - 1])]
     first = np.flatnonzero(change)
@@ -64,14 +69,30 @@ def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
     return (least[first] >> np.uint64(24)).astype(np.int64), text[first], first, size
 
 
-def _ranks(*keys: np.ndarray) -> np.ndarray:
-    """Names from 1 in the order of the keys, equal ones alike."""
-    name = keys[0]
-    for key in keys[1:]:
-        name = name.astype(np.int64) * (int(key.max(initial=0)) + 1) + key
-        if name.max(initial=0) >> 40:
-            name = np.unique(name, return_inverse=True)[1]
-    return np.unique(name, return_inverse=True)[1] + 1
+def _sorted(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of keys of so many bits, and their names from 1 in that order, equal ones alike."""
+    size = len(key)
+    low = max(1, size.bit_length())
+    if bits + low <= 64:  # key and place fit in one number, which sorts faster than an index
+        both = np.sort(key.astype(np.uint64) << np.uint64(low) | np.arange(size, dtype=np.uint64))
+        order, key = (both & np.uint64((1 << low) - 1)).astype(np.int64), both >> np.uint64(low)
+    else:
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+    name = np.empty(size, np.int64)
+    name[order] = np.cumsum(np.r_[True, key[1:] != key[:-1]][:size])
+    return order, name
+
+
+def _triples(*names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order and names of triples of names."""
+    width = int(max(n.max(initial=0) for n in names)).bit_length()
+    first, second, third = (n.astype(np.uint64) for n in names)
+    shift = np.uint64(width)
+    if 3 * width <= 63:
+        return _sorted((first << shift | second) << shift | third, 3 * width)
+    pair = _sorted(first << shift | second, 2 * width)[1].astype(np.uint64)
+    return _sorted(pair << shift | third, int(pair.max(initial=0)).bit_length() + width)
 
 
 def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
@@ -80,8 +101,8 @@ def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
     size, longest = len(text), int(left.max(initial=0))
     padded = np.r_[text, np.zeros(8, np.uint8)]
     word = np.ndarray(size, ">u8", padded, strides=(1,)).astype(np.uint64)
-    beyond = (8 - np.minimum(left, 8)).astype(np.uint64) * np.uint64(8)
-    word = word >> beyond << beyond  # bytes after the end of a suffix are 0
+    beyond = (8 - np.minimum(left, 6)).astype(np.uint64) * np.uint64(8)
+    word = word >> beyond << beyond >> np.uint64(16)  # six bytes; those after the end of a suffix are 0
     at = np.arange(size)
     sampled = np.flatnonzero(at % 3)
     name = np.zeros(size + 1, np.int64)
@@ -89,17 +110,16 @@ def suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
     def after(places: np.ndarray, step: int) -> np.ndarray:
         return name[np.where(left[places] > step, places + step, size)]
 
-    name[sampled] = _ranks(word[sampled])
-    covered = 8
+    order, name[sampled] = _sorted(word[sampled], 48)
+    covered = 6
     while covered < longest:
         step = covered // 3 * 3  # a multiple of three leads from a sampled position to another
-        name[sampled] = _ranks(name[sampled], after(sampled, step), after(sampled, 2 * step))
+        order, name[sampled] = _triples(name[sampled], after(sampled, step), after(sampled, 2 * step))
         covered += 2 * step
-    by_name = sampled[np.argsort(name[sampled], kind="stable")]
+    by_name = sampled[order]
     rest = at[::3]
+    rest = rest[_triples(text[rest], np.zeros(len(rest), np.int64), after(rest, 1))[0]]
     rest_key = text[rest].astype(np.int64) << 32 | after(rest, 1)
-    order = np.argsort(rest_key, kind="stable")
-    rest, rest_key = rest[order], rest_key[order]
     second = lambda places: np.where(left[places] > 1, padded[places + 1], 0).astype(np.int64)
     ones, twos = by_name[by_name % 3 == 1], by_name[by_name % 3 == 2]
     before = np.searchsorted(text[ones].astype(np.int64) << 32 | after(ones, 1), rest_key)
@@ -135,7 +155,10 @@ def _repeated(segments: list[bytes], owners: np.ndarray, length: int) -> np.ndar
 
 
 def _segments(docs: DataFrame, length: int) -> DataFrame:
-    """Segments of text around pieces that occur in several documents: ``piece``, ``doc_id``, ``start``, ``size`` and ``segment``."""
+    """Segments of text around pieces that occur in several documents: ``piece``, ``doc_id``, ``place`` and ``segment``.
+
+    ``place`` holds the segment's first byte in its text, times 64, plus its number of strings.
+    """
 
     def pieces(part: pa.RecordBatch) -> dict:
         found, text, _, _ = _runs(*text_bytes(part.column(1)), length)
@@ -144,29 +167,45 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
 
     rows = map_texts(docs, pieces, "piece long, doc_id long", slice_bytes=SLICE_BYTES)
     shared = rows.groupBy("piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    live = rows.join(shared.select("piece"), "piece", "left_semi").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+    shared = shared.select("piece").checkpoint()
+    if shared.count() <= BROADCAST_PIECES:
+        known = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toArrow().column(0).to_numpy()))
+        texts = docs.select("doc_id", "text")
+    else:
+        known = None
+        live = rows.join(shared, "piece", "left_semi").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+        texts = docs.join(live, "doc_id").select("doc_id", "text", "pieces")
+
+    def is_live(part: pa.RecordBatch, found: np.ndarray, text: np.ndarray) -> np.ndarray:
+        if known is not None:
+            at = np.searchsorted(known.value, found)
+            return np.append(known.value, -1)[at] == found
+        own = part.column(2)
+        owner = np.repeat(np.arange(part.num_rows), np.diff(own.offsets.to_numpy()))
+        return np.isin(_of_text(found, text), _of_text(own.flatten().to_numpy(), owner))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, SLICE_BYTES):
             data, starts = text_bytes(part.column(1))
-            found, text, first, size = _runs(data, starts, length)
-            live_at = part.column(2)
-            owner = np.repeat(np.arange(part.num_rows), np.diff(live_at.offsets.to_numpy()))
-            wanted = np.unique(mixed(live_at.flatten().to_numpy().view(np.uint64)) + owner.astype(np.uint64))
-            kept = np.isin(mixed(found.view(np.uint64)) + text.astype(np.uint64), wanted)
-            found, text, first, size = found[kept], text[kept], first[kept], size[kept]
+            runs = _runs(data, starts, length)
+            kept = is_live(part, runs[0], runs[1])
+            found, text, first, size = (x[kept] for x in runs)
             raw = data.tobytes()
-            texts = [raw[a : a + n + length - 1] for a, n in zip(first.tolist(), size.tolist())]
-            columns = [pa.array(found), part.column(0).take(pa.array(text)), pa.array(first - starts[text]), pa.array(size), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["piece", "doc_id", "start", "size", "segment"])
+            segments = [raw[a : a + n + length - 1] for a, n in zip(first.tolist(), size.tolist())]
+            place = (first - starts[text]) << 6 | size
+            columns = [pa.array(found), part.column(0).take(pa.array(text)), pa.array(place), pa.array(segments, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["piece", "doc_id", "place", "segment"])
+
+    return texts.mapInArrow(cut, "piece long, doc_id long, place long, segment binary")
+
 
-    return docs.join(live, "doc_id").select("doc_id", "text", "pieces").mapInArrow(
-        cut, "piece long, doc_id long, start long, size long, segment binary"
-    )
+def _of_text(pieces: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes of (piece, text number)."""
+    return mixed(pieces.view(np.uint64)) + text.astype(np.uint64)
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start``, ``size`` and ``mask``: of ``size`` strings from byte ``start``, those that a smaller document has."""
+    """``doc_id``, ``place`` of a segment and ``mask`` of its strings that a smaller document has."""
     segments = stored(_segments(docs, length).withColumn("digest", F.xxhash64("segment")), "text-segments")
     distinct = segments.groupBy("piece", "digest").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment"))
 
@@ -192,7 +231,7 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     names = distinct.repartition("piece").sortWithinPartitions("piece").select("piece", "digest", "owner", "segment")
     masks = names.mapInArrow(sort, "piece long, digest long, owner long, mask long")
     mask = F.when(F.col("doc_id") == F.col("owner"), F.col("mask")).otherwise(F.lit(-1))
-    return segments.drop("segment").join(masks, ["piece", "digest"]).select("doc_id", "start", "size", mask.alias("mask")).where("mask <> 0")
+    return segments.drop("segment").join(masks, ["piece", "digest"]).select("doc_id", "place", mask.alias("mask")).where("mask <> 0")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -205,7 +244,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     shared_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    spans = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "mask")).alias("spans"))
+    spans = repeated_strings(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("place", "mask")).alias("spans"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +255,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                 if not spans.is_valid:
                     rows.append((doc_id, len(raw), 0, 0, raw))
                     continue
-                start, size, mask = (x.to_numpy() for x in spans.values.flatten())
+                place, mask = (x.to_numpy() for x in spans.values.flatten())
+                start, size = place >> 6, place & 63
                 bit = np.arange(SEGMENT)
                 hit = (bit < size[:, None]) & (mask[:, None] >> bit & 1 == 1)
                 at = (start[:, None] + bit)[hit]
