@@ -1,7 +1,7 @@
 """Arrow record batches of texts, cut into slices of bounded size.
 
 A Spark task hands over batches by row count; a batch of long documents can hold
-hundreds of megabytes. Operators work on slices of a few megabytes instead, so a
+hundreds of megabytes. Operators work on slices of about a megabyte instead, so a
 task's memory depends on its longest text, not on how many texts it reads.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

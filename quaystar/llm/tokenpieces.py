@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 BATCH_BYTES = 1 << 17
-CACHE_CHARS = 8_000_000
+CACHED_PIECES = 400_000
 #: A lone surrogate marks a text's first piece, which has no space before it; no valid text holds one.
 FIRST = "\ud800"
 _SPACE_BEFORE_VISIBLE = re.compile(r" (?=\S)")
@@ -40,10 +40,10 @@ def balanced(pieces: Iterable[str]) -> Iterator[list[str]]:
 
 
 class PieceCache:
-    """What ``encode`` gives for each piece of a text; pieces are kept up to ``CACHE_CHARS`` characters."""
+    """What ``encode`` gives for each piece of a text; about ``CACHED_PIECES`` are kept, those in current use first."""
 
     def __init__(self, encode: Callable[[list[str]], list], special: Iterable[str] = ()):
-        self.encode, self.special, self.known, self.chars = encode, tuple(special), {}, 0
+        self.encode, self.special, self.known = encode, tuple(special), {}
 
     def __call__(self, texts: list[str]) -> Iterator[Iterator]:
         pieces = []
@@ -53,11 +53,10 @@ class PieceCache:
             pieces.append(parts)
         wanted = set().union(*pieces)
         new = wanted - self.known.keys()
-        if self.chars > CACHE_CHARS:
-            self.known, self.chars, new = {}, 0, wanted
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known = {piece: self.known[piece] for piece in wanted - new}
         for batch in balanced(new):
             self.known.update(zip(batch, self.encode([p[1:] if p[0:1] == FIRST else " " + p for p in batch])))
-            self.chars += sum(map(len, batch)) + 8 * len(batch)
         get = self.known.__getitem__
         return (map(get, parts) for parts in pieces)
 
