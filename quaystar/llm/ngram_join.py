@@ -66,10 +66,9 @@ def common_shingles(docs: DataFrame, words: int, total: int) -> tuple[np.ndarray
     """The most frequent n-grams (sorted hashes and their counts), and the mean length of the other lists.
 
     Counts cover all documents: tasks count millions of n-grams at a time, leave out
-    those seen once there, and Spark adds up the rest. At most ``COMMON_LIMIT`` n-grams
-    can have the count asked for.
+    those seen once there, and Spark adds up the rest. The least count of a common n-gram
+    is the lowest that at most ``COMMON_LIMIT`` n-grams reach.
     """
-    least = max(8, -(-total // COMMON_LIMIT))
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -88,6 +87,10 @@ def common_shingles(docs: DataFrame, words: int, total: int) -> tuple[np.ndarray
             yield counted(held)
 
     counts = docs.select("doc_id", "text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "shingle-counts")
+    steps = counts.groupBy(F.floor(4 * F.log2("n")).alias("step")).count().orderBy(F.desc("step")).collect()
+    reached = np.cumsum([step["count"] for step in steps])
+    least = next((2 ** ((step.step + 1) / 4) for step, n in zip(steps, reached) if n > COMMON_LIMIT), 2)
     rare = F.when(F.col("n") < least, F.col("n").cast("double") * F.col("n"))
     table = counts.where(F.col("n") >= least).select("shingle", "n").union(
         counts.agg(F.lit(None).cast("long"), F.coalesce(F.sum(rare), F.lit(0)).cast("long"))
