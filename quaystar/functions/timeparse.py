@@ -44,11 +44,12 @@ def is_valid_instant_text(text: Column | str) -> Column:
 def local_wall_clock(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The wall clock of an instant in ``zone``, as ``timestamp_ntz``.
 
-    The cast renders the instant in the session zone and ``convert_timezone`` moves
-    that wall clock from the session zone to ``zone``; the two steps cancel the
-    session setting out.
+    The UTC wall clock is counted from the epoch, so the session's zone and its clock
+    changes play no part.
     """
-    return F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_day(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -128,6 +128,12 @@ def recovery_rate_by_year(spark: SparkSession, sources_dir: str) -> DataFrame:
     return group_rate(fact, ["year"], _recovered(), "found_items", "recovered", "recovery_rate_pct")
 
 
+def recovery_rate_by_hour(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Found items, recovered items and their percentage per local hour of declaration."""
+    fact = attach_time_parts(LostPropertySources(spark, sources_dir).found_fact, ["hour"])
+    return group_rate(fact, ["hour"], _recovered(), "found_items", "recovered", "recovery_rate_pct")
+
+
 def recovery_rate_by_station_category(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Found items, recovered items and their percentage per station traffic category."""
     s = LostPropertySources(spark, sources_dir)

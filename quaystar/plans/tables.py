@@ -1,7 +1,7 @@
 """The star-schema tables and their inputs as queries over a folder of raw sources.
 
-Each function returns the lazy table the build writes, so it can be inspected,
-tested or written on its own.
+The typed inputs are lazy. The four tables are checked, written on their own and read
+back, so a faulty source fails the query of the table it spoils.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quaystar.plans.lost_property import LostPropertySources, flatten_registry, repaired_temperatures_reported
+from quaystar.plans.star_schema import build_table
 
 
 def loss_reports_typed_load(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -38,22 +39,22 @@ def temperature_range_repair(spark: SparkSession, sources_dir: str) -> DataFrame
 
 def stations_dimension(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The stations dimension with its default member."""
-    return LostPropertySources(spark, sources_dir).stations
+    return build_table(spark, sources_dir, "stations")
 
 
 def time_dimension(spark: SparkSession, sources_dir: str) -> DataFrame:
     """One row per distinct observed instant with its local calendar parts."""
-    return LostPropertySources(spark, sources_dir).time
+    return build_table(spark, sources_dir, "time")
 
 
 def loss_declaration_fact(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The loss fact, with temperatures and unique ids."""
-    return LostPropertySources(spark, sources_dir).loss_fact
+    return build_table(spark, sources_dir, "loss_declaration")
 
 
 def declared_and_found_fact(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The found-item fact, with repaired recovery times, delays, temperatures and unique ids."""
-    return LostPropertySources(spark, sources_dir).found_fact
+    return build_table(spark, sources_dir, "declared_and_found")
 
 
 def data_quality_report(spark: SparkSession, sources_dir: str) -> DataFrame:

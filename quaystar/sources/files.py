@@ -23,13 +23,15 @@ def read_delimited(
     """Read delimited text with a header and a declared schema, rename columns, fill NULLs.
 
     Columns bind by position to the declared schema; with the default permissive mode
-    a value that does not parse becomes NULL and the row is kept. Surrounding blanks
+    a value that does not parse becomes NULL and the row is kept. Inside a quoted field
+    two quotes mean one, and backslashes are ordinary. Surrounding blanks
     are kept: names typed with trailing blanks are data.
     """
     df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", mode)
         .option("enforceSchema", enforce_schema)
         .option("ignoreLeadingWhiteSpace", False)
