@@ -46,7 +46,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "lang",
         "source",
         F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "").alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: F.trim(F.lit(BLANKS), line) != "").alias("lines"),
+        F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(BLANKS)) != "").alias("lines"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
     )
     windowed = split.select(
