@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quaystar.functions.timeparse import is_valid_instant_text, text_day
 from quaystar.operators import profiling
-from quaystar.operators.typeinfer import infer_text_types
 from quaystar.sources.raw import read_source
 from quaystar.sources.schemas import (
     COUNTY_TEMPERATURES,
@@ -120,18 +119,3 @@ def source_validation_report(spark: SparkSession, sources_dir: str) -> DataFrame
         ]
         frames.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
     return profiling.union_all(frames)
-
-
-# Code columns kept as text during type inference, so leading zeros survive.
-PINNED_TEXT = {
-    LOSS_REPORTS: ["code_uic"],
-    FOUND_REPORTS: ["code_uic"],
-    COUNTY_TEMPERATURES: ["code_insee_departement"],
-}
-
-
-def raw_text_type_inference(spark: SparkSession, sources_dir: str) -> DataFrame:
-    """Column types inferred from the exported text of the reports and temperatures, codes pinned to text."""
-    return profiling.union_all(
-        [infer_text_types(_raw(spark, sources_dir, n), n, PINNED_TEXT[n]) for n in PINNED_TEXT]
-    )

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quaystar.plans import profiles
+from quaystar.plans import exported_types, profiles
 from quaystar.sources import files
 from tests import bruteforce as bf
 
@@ -57,12 +57,12 @@ def test_validation_and_date_range(spark, sf001):
 
 
 def test_type_inference_pins_codes(spark, sf001):
-    got = {(r.source, r.column_name): r for r in profiles.raw_text_type_inference(spark, sf001).collect()}
-    code = got[("loss_reports", "code_uic")]
+    got = {(r.source, r.column_name): r for r in exported_types.raw_text_type_inference(spark, sf001).collect()}
+    code = got[("loss_reports", "Code UIC")]
     assert code.pinned and code.final_type == "string"
-    assert got[("county_temperatures", "tmin_c")].final_type == "double"
-    assert got[("county_temperatures", "date")].final_type == "date"
-    assert got[("loss_reports", "nature_objets")].final_type == "string"
+    assert got[("county_temperatures", "TMin (°C)")].final_type == "double"
+    assert got[("county_temperatures", "Date")].final_type == "date"
+    assert got[("loss_reports", "Nature d'objets")].final_type == "string"
 
 
 def test_delimited_scan_and_inference(spark, scratch):
