@@ -26,15 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.llm.textbatches import map_texts, text_bytes, text_slices
-from quaystar.llm.words import mixed
-from quaystar.workspace import shared_root, stored
+from quaystar.workspace import shared_root
 
 PIECE = 16
 #: Strings per segment at most, so one 64-bit mask tells which are removed.
 SEGMENT = 63
 SLICE_BYTES = 1 << 18
-#: Up to so many hashes of repeated pieces are sent to the tasks that read the texts; more are joined by a shuffle.
-BROADCAST_PIECES = 4_000_000
+#: Bits at most (64 MB) that tell the tasks which pieces repeat. Where more pieces repeat than they can tell
+#: apart, more segments travel; the result is the same.
+MOST_BITS = 1 << 29
+BITS_PER_ROW = 1 << 15
 #: Bytes of segments whose suffixes are sorted together, unless one piece has more; small sorts stay in the processor's cache.
 SORTED_AT_ONCE = 60_000
 
@@ -154,41 +155,39 @@ def _repeated(segments: list[bytes], owners: np.ndarray, length: int) -> np.ndar
     return masks
 
 
+def _repeated_bits(pieces: DataFrame) -> np.ndarray:
+    """Bits, set where the last digits of a ``piece`` stand; about 32 for each piece, as far as ``MOST_BITS`` allows."""
+    size = min(MOST_BITS, max(BITS_PER_ROW, 1 << (32 * pieces.count()).bit_length()))
+    bit = F.col("piece").bitwiseAND(F.lit(size - 1)) + 1  # Spark counts bits from 1
+    rows = pieces.groupBy(F.bitmap_bucket_number(bit).alias("row")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = np.zeros((size // BITS_PER_ROW, BITS_PER_ROW // 8), np.uint8)
+    for batch in rows.toArrow().to_batches():
+        for row, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            bits[row - 1] = np.frombuffer(part.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
 def _segments(docs: DataFrame, length: int) -> DataFrame:
     """Segments of text around pieces that occur in several documents: ``piece``, ``doc_id``, ``place`` and ``segment``.
 
     ``place`` holds the segment's first byte in its text, times 64, plus its number of strings.
+    Some pieces of one document only may be among them.
     """
 
     def pieces(part: pa.RecordBatch) -> dict:
         found, text, _, _ = _runs(*text_bytes(part.column(1)), length)
-        both = np.unique(np.stack([text, found]), axis=1) if len(found) else np.empty((2, 0), np.int64)
-        return {"piece": both[1], "doc_id": part.column(0).take(pa.array(both[0]))}
-
-    rows = map_texts(docs, pieces, "piece long, doc_id long", slice_bytes=SLICE_BYTES)
-    shared = rows.groupBy("piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    shared = shared.select("piece").checkpoint()
-    if shared.count() <= BROADCAST_PIECES:
-        known = docs.sparkSession.sparkContext.broadcast(np.sort(shared.toArrow().column(0).to_numpy()))
-        texts = docs.select("doc_id", "text")
-    else:
-        known = None
-        live = rows.join(shared, "piece", "left_semi").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
-        texts = docs.join(live, "doc_id").select("doc_id", "text", "pieces")
-
-    def is_live(part: pa.RecordBatch, found: np.ndarray, text: np.ndarray) -> np.ndarray:
-        if known is not None:
-            at = np.searchsorted(known.value, found)
-            return np.append(known.value, -1)[at] == found
-        own = part.column(2)
-        owner = np.repeat(np.arange(part.num_rows), np.diff(own.offsets.to_numpy()))
-        return np.isin(_of_text(found, text), _of_text(own.flatten().to_numpy(), owner))
+        return {"piece": np.unique(np.stack([text, found]), axis=1)[1] if len(found) else found}
+
+    rows = map_texts(docs, pieces, "piece long", slice_bytes=SLICE_BYTES)
+    shared = rows.groupBy("piece").count().where("count > 1")  # a text gives each of its pieces once
+    known = docs.sparkSession.sparkContext.broadcast(_repeated_bits(shared.select("piece").checkpoint()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, SLICE_BYTES):
             data, starts = text_bytes(part.column(1))
             runs = _runs(data, starts, length)
-            kept = is_live(part, runs[0], runs[1])
+            bit = runs[0] & (8 * len(known.value) - 1)
+            kept = known.value[bit >> 3] >> (bit & 7) & 1 == 1
             found, text, first, size = (x[kept] for x in runs)
             raw = data.tobytes()
             segments = [raw[a : a + n + length - 1] for a, n in zip(first.tolist(), size.tolist())]
@@ -196,27 +195,36 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
             columns = [pa.array(found), part.column(0).take(pa.array(text)), pa.array(place), pa.array(segments, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["piece", "doc_id", "place", "segment"])
 
-    return texts.mapInArrow(cut, "piece long, doc_id long, place long, segment binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, "piece long, doc_id long, place long, segment binary")
 
 
-def _of_text(pieces: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Hashes of (piece, text number)."""
-    return mixed(pieces.view(np.uint64)) + text.astype(np.uint64)
+def _first_of_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first of neighbouring rows with the same digest (column 1)."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            digest = batch.column(1).to_numpy()
+            yield batch.filter(pa.array(np.r_[last is None or digest[0] != last, digest[1:] != digest[:-1]]))
+            last = digest[-1]
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``place`` of a segment and ``mask`` of its strings that a smaller document has."""
-    segments = stored(_segments(docs, length).withColumn("digest", F.xxhash64("segment")), "text-segments")
-    distinct = segments.groupBy("piece", "digest").agg(F.min("doc_id").alias("owner"), F.first("segment").alias("segment"))
+    """``doc_id``, ``place`` of a segment and ``mask`` of its strings that a smaller document has.
+
+    Equal segments are merged before they are sent, so a passage that very many documents
+    share reaches the task of its piece once from each task that read it. Segments are cut
+    a second time for the join with their masks, which takes less than storing them.
+    """
+    segments = _segments(docs, length).withColumn("digest", F.xxhash64("segment"))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = (row for batch in _first_of_equal(batches) for row in zip(*(column.to_pylist() for column in batch.columns)))
         held, size = [], 0
 
         def found() -> pa.RecordBatch:
-            pieces, digests, owners, texts = zip(*held)
+            _, digests, owners, texts = zip(*held)
             masks = _repeated(list(texts), np.array(owners, np.int64), length)
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (pieces, digests, owners, masks)], names=["piece", "digest", "owner", "mask"])
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (digests, owners, masks)], names=["digest", "owner", "mask"])
 
         for _, group in groupby(rows, key=lambda row: row[0]):
             group = list(group)
@@ -228,10 +236,12 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
         if held:
             yield found()
 
-    names = distinct.repartition("piece").sortWithinPartitions("piece").select("piece", "digest", "owner", "segment")
-    masks = names.mapInArrow(sort, "piece long, digest long, owner long, mask long")
+    texts = segments.select("piece", "digest", "doc_id", "segment").sortWithinPartitions("digest", "doc_id")
+    merged = texts.mapInArrow(_first_of_equal, texts.schema).drop("digest").repartition("piece")
+    ordered = merged.select("piece", F.xxhash64("segment").alias("digest"), "doc_id", "segment").sortWithinPartitions("piece", "digest", "doc_id")
+    masks = ordered.mapInArrow(sort, "digest long, owner long, mask long")
     mask = F.when(F.col("doc_id") == F.col("owner"), F.col("mask")).otherwise(F.lit(-1))
-    return segments.drop("segment").join(masks, ["piece", "digest"]).select("doc_id", "place", mask.alias("mask")).where("mask <> 0")
+    return segments.select("digest", "doc_id", "place").join(masks, "digest").select("doc_id", "place", mask.alias("mask")).where("mask <> 0")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

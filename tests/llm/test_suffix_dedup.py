@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from quaystar.llm.suffix_dedup import remove_repeats, suffix_order
+from quaystar.llm.suffix_dedup import _repeated_bits, remove_repeats, suffix_order
 
 
 def test_suffix_order():
@@ -55,3 +55,9 @@ def test_removed_passages_match_plain_comparison(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_bits_tell_which_pieces_repeat(spark):
+    pieces = [0, 1, 7, 8, 32767, 32768, 70_000, (1 << 40) - 1]
+    bits = np.unpackbits(_repeated_bits(spark.createDataFrame([(p,) for p in pieces], "piece long")), bitorder="little")
+    assert sorted(np.flatnonzero(bits)) == sorted({p % len(bits) for p in pieces})
