@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -61,18 +63,19 @@ def recovery_pipeline() -> Pipeline:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="items", maxIter=50, regParam=0.001)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def score_recovery(found_fact: DataFrame, stations: DataFrame, last_training_year: int = 2021, scored_year: int = 2022) -> DataFrame:
     """Fit on local years up to ``last_training_year`` and score every item of ``scored_year``.
 
-    The training rows are persisted for the fit, which passes over them once per
-    optimiser iteration; scoring stays lazy.
+    The fit passes over its rows once per optimiser iteration, so items with the same
+    inputs and label are counted first and weigh as many; scoring stays lazy.
     """
     rows = recovery_features(found_fact, stations)
-    train = rows.where(F.col("year") <= last_training_year).persist(StorageLevel.MEMORY_AND_DISK)
+    past = rows.where(F.col("year") <= last_training_year).groupBy(*CATEGORICAL_FEATURES, "label")
+    train = past.agg(F.count(F.lit(1)).cast("double").alias("items")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = recovery_pipeline().fit(train)
     finally:
@@ -105,20 +108,24 @@ def daily_station_counts(loss_fact: DataFrame) -> DataFrame:
     )
 
 
-def weekday_mean_forecast(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
+def weekday_mean_forecast(
+    daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8, last_day: date | None = None
+) -> DataFrame:
     """Forecast each station's daily count as the mean of the same weekday over the last weeks.
 
     Days with no declaration count as 0: the mean divides the weekday's total by the
     number of weeks, so the missing days need not be materialised. Future days are
-    generated per station with ``sequence``, with no join against a calendar.
+    generated per station with ``sequence``, with no join against a calendar. Counts
+    after ``last_day`` (by default the last day with a declaration) are not used, but
+    their stations are forecast too.
     """
-    end = daily.agg(F.max("day")).first()[0]
+    end = last_day or daily.agg(F.max("day")).first()[0]
     if end is None:
         return daily.sparkSession.createDataFrame(
             [], "station_id string, day date, weekday string, forecast_losses double"
         )
     start = F.date_sub(F.lit(end), history_weeks * 7 - 1)
-    recent = daily.where(F.col("day") >= start)
+    recent = daily.where(F.col("day").between(start, F.lit(end)))
     means = recent.groupBy("station_id", F.dayofweek("day").alias("_dow")).agg(
         (F.sum("losses") / F.lit(float(history_weeks))).alias("forecast_losses")
     )
@@ -157,8 +164,8 @@ def forecast_backtest(daily: DataFrame, horizon_days: int = 28, history_weeks: i
         return daily.sparkSession.createDataFrame(
             [], "station_id string, held_out_days int, forecast_rmse double, zero_rmse double"
         )
-    cutoff = F.date_sub(F.lit(end), horizon_days)
-    forecast = weekday_mean_forecast(daily.where(F.col("day") <= cutoff), horizon_days, history_weeks)
+    cutoff = end - timedelta(days=horizon_days)
+    forecast = weekday_mean_forecast(daily, horizon_days, history_weeks, cutoff)
     actual = daily.where(F.col("day") > cutoff).select("station_id", "day", "losses")
     joined = forecast.join(actual, ["station_id", "day"], "left").fillna(0, subset=["losses"])
     return joined.groupBy("station_id").agg(
