@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaystar.llm.byte_bpe import SPLIT_PATTERN
 from quaystar.llm.textbatches import text_slices
-from quaystar.llm.tokenpieces import library_cache, tokenizer_file
+from quaystar.llm.tokenpieces import byte_level_encoder, tokenizer_file
 
 CONTEXTS = (256, 512, 1024, 2048)
 POOL_TOKENS = 1 << 20
@@ -112,6 +113,7 @@ def pack_documents(
     names = [part.split()[0] for part in SCHEMA.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = byte_level_encoder(definition, SPLIT_PATTERN)
         packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 40)
         held: dict[int, tuple] = {}
         count = 0
@@ -128,8 +130,8 @@ def pack_documents(
 
         for part in text_slices(batches):
             full = []
-            for doc_id, pieces in zip(part.column(0).to_pylist(), library_cache(definition, "ids")(part.column(1).to_pylist())):
-                held[count] = doc_id, b"".join(pieces) + end
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                held[count] = doc_id, encode(text) + end
                 full += packer.add(count, len(held[count][1]) // 4)
                 count += 1
             yield from emit(full)

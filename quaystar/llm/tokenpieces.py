@@ -9,6 +9,7 @@ tokenizer's special strings is encoded whole, as the tokenizer cuts it first.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -89,6 +90,45 @@ def library_cache(definition: str, kind: str) -> PieceCache:
     return _loaded[key]
 
 
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte each character of a byte-level vocabulary stands for: visible Latin-1 stands for itself, 256 on for the rest."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def byte_level_encoder(definition: str, pattern: str) -> Callable[[str], bytes]:
+    """Encoder of whole texts to ids (little-endian unsigned 32-bit integers), one per worker process.
+
+    ``definition`` is the text of a byte-level BPE's JSON file whose merges are in the order
+    of their ids, ``pattern`` how it splits texts. tiktoken does the work, at about an eighth
+    of the tokenizers library's time and with the same ids. Its split fails on runs of
+    hundreds of thousands of blanks; texts with such runs go to the tokenizers library.
+    """
+    key = (hash(definition), pattern)
+    if key not in _loaded:
+        import tiktoken
+
+        parsed = json.loads(definition)
+        special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        vocab, byte = parsed["model"]["vocab"], _bytes_of_characters()
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"])
+        merged = [vocab[a + b] for a, b in pairs]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's merges are not in the order of their ids")
+        ranks = {bytes(map(byte.__getitem__, token)): rank for token, rank in vocab.items() if token not in special}
+        coder = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+        def encode(text: str) -> bytes:
+            try:
+                return coder.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+            except ValueError:
+                return b"".join(next(library_cache(definition, "ids")([text])))
+
+        _loaded[key] = encode
+    return _loaded[key]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -2,13 +2,14 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quaystar.llm import byte_bpe, chat_template, licences, order_min_hash, packing, quality_classifier, quality_rules, token_counts
-from quaystar.llm.tokenpieces import tokenizer_file
+from quaystar.llm.tokenpieces import byte_level_encoder, tokenizer_file
 
 TEXTS = [None, "", " ", "a  b\n c", "It's 12 o'clock.\r\n\r\n  <|endoftext|> É中文😀", "word " * 3000, "x" * 5000, "x" * 5000, "tab\tand\x00nul \x1c y"]
 
@@ -106,3 +107,14 @@ def test_licence_lines(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [(m.licence, m.line) for m in r.licences] for r in licences.scan_licences(table).collect()}
     assert got == {0: [("MIT", 2)], 1: [("Apache-2.0", 1)], 2: [], 3: [], 4: []}
+
+
+def test_faster_encoder_gives_the_same_ids():
+    from tokenizers import Tokenizer
+
+    definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text("utf-8")
+    encode = byte_level_encoder(definition, byte_bpe.SPLIT_PATTERN)
+    library = Tokenizer.from_str(definition)
+    texts = ["", " ", "It's 42 € \n\n\tné  ", "a<|endoftext|> b", "\u0085x  \U0001f600\U0001f600", " " * 300_000 + "end"]
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
