@@ -31,13 +31,22 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _numbered(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of (k-mer, occurrence number) and their positions in the text."""
+    """Hashes of (k-mer, occurrence number) and their positions in the text.
+
+    The hashes do not depend on the length of the text, so texts of any lengths compare.
+    """
     low = np.uint64((1 << len(kmers).bit_length()) - 1)
-    keyed = np.sort(kmers & ~low | np.arange(len(kmers), dtype=np.uint64))
-    kmer = keyed & ~low
-    at = np.arange(len(keyed))
-    first = np.maximum.accumulate(np.where(np.r_[True, kmer[1:] != kmer[:-1]], at, 0))
-    return _mixed(kmer + (at - first).astype(np.uint64)), keyed & low
+    keyed = np.sort(kmers & ~low | np.arange(len(kmers), dtype=np.uint64))  # faster than sorting an index
+    places, upper = keyed & low, keyed & ~low
+    kmer = kmers[places]
+    changed = kmer[1:] != kmer[:-1]
+    if (changed & (upper[1:] == upper[:-1])).any():  # k-mers that differ in their low bits only may be mixed up
+        places = np.argsort(kmers, kind="stable").astype(np.uint64)
+        kmer = kmers[places]
+        changed = kmer[1:] != kmer[:-1]
+    at = np.arange(len(kmer))
+    first = np.maximum.accumulate(np.where(np.r_[True, changed], at, 0))
+    return _mixed(kmer + (at - first).astype(np.uint64)), places
 
 
 def signature(text: bytes) -> str:

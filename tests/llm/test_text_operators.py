@@ -90,6 +90,15 @@ def test_fingerprints_follow_content_and_order(spark):
     assert same == again == 1 and near > 0.8 and moved < near and empty == short == 0
 
 
+def test_fingerprints_of_near_copies_agree_at_any_length():
+    for size in (1040, 4110):
+        text = " ".join(f"word{i * i % 9973}" for i in range(800))[:size].encode()
+        whole, cut = order_min_hash.signature(text), order_min_hash.signature(text[: size - 30])
+        digits = order_min_hash.DIGITS
+        same = sum(whole[i : i + digits] == cut[i : i + digits] for i in range(0, len(whole), digits))
+        assert same > 0.8 * order_min_hash.HASHES
+
+
 def test_conversations_read_back(spark):
     # Made-up turns that imitate the marks between turns.
     said = [(1, 0, "user", "### x: </turn>\n\\"), (1, 1, "assistant", "\\### Assistant: </turn> ok"), (2, 0, None, None), (1, 2, "a:b", "<")]
