@@ -3,8 +3,14 @@
 Every document gets a few measures of its text. Mergeable quantile sketches (KLL)
 of each measure per language and source give a fence: the upper quartile plus a
 multiple of the spread between the quartiles. A document beyond a fence is
-rejected, so a source of tables or code is held to its own habits, and a group
-without outliers loses nothing. All steps are built-in column functions.
+rejected, so each source is held to its own habits, and a group without outliers
+loses nothing.
+
+Where most of a group is junk, or where it has few documents, its quartiles say
+little about good text. So the sketches are also merged per language and over all
+documents, and a fence rises above that of the wider group only part of the way:
+hardly for a single document, and half of it for very many. All steps are built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ SYMBOLS = "#*$%&|<>"
 #: Measures, and the least distance of each fence above the upper quartile.
 LEAST_DISTANCE = {"symbol_share": 0.03, "dup_line_share": 0.5, "repeat_share": 0.35}
 SPREADS = 4.0
+#: Documents with which a group's own fence gets half of its largest weight.
+HALF_WEIGHT = 50
 
 
 def _repeated_words(words: Column) -> Column:
@@ -83,14 +91,31 @@ def measure(docs: DataFrame) -> DataFrame:
     )
 
 
+def _fence(name: str) -> Column:
+    """Fence that a sketch of a measure sets by itself, at most the largest value in it."""
+    low, high, most = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.75, 1.0))
+    return F.least(high + F.greatest(SPREADS * (high - low), F.lit(LEAST_DISTANCE[name])), most)
+
+
+def _raised(wider: Column, own: Column, rows: Column) -> Column:
+    """``own`` fence, or where it lies above the ``wider`` group's, a point between both by the number of ``rows``."""
+    return F.least(own, wider + (own - wider) * rows / (2 * (rows + HALF_WEIGHT)))
+
+
 def fences(measured: DataFrame) -> DataFrame:
     """Upper fence of each share per language and source, from sketches over all its documents with words."""
-    sketches = measured.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(m).alias(m) for m in LEAST_DISTANCE))
-    limits = []
-    for name, least in LEAST_DISTANCE.items():
-        low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(SPREADS * (high - low), F.lit(least))).alias(f"{name}_fence"))
-    return sketches.select(F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"), *limits)
+    groups = measured.groupBy("lang", "source").agg(F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m).alias(m) for m in LEAST_DISTANCE)).checkpoint()
+    merged = [F.sum("rows").alias("rows"), *(F.kll_merge_agg_double(m).alias(m) for m in LEAST_DISTANCE)]
+    corpus = groups.agg(*merged).select(*(_fence(m).alias(f"{m}_corpus") for m in LEAST_DISTANCE))
+    languages = groups.groupBy("lang").agg(*merged).crossJoin(F.broadcast(corpus)).select(
+        F.col("lang").alias("wider_lang"),
+        *(_raised(F.col(f"{m}_corpus"), _fence(m), F.col("rows")).alias(f"{m}_wider") for m in LEAST_DISTANCE),
+    )
+    return groups.join(languages, F.col("lang").eqNullSafe(F.col("wider_lang"))).select(
+        F.col("lang").alias("fence_lang"),
+        F.col("source").alias("fence_source"),
+        *(_raised(F.col(f"{m}_wider"), _fence(m), F.col("rows")).alias(f"{m}_fence") for m in LEAST_DISTANCE),
+    )
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ def test_quality_measures_match_plain_counts(spark, docs):
     assert quality_rules.judge(table.limit(0)).collect() == []
 
 
+def test_quality_fences_hold_where_most_of_a_source_is_junk(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    junk = " ".join(f"w{i}##" for i in range(60))  # made-up junk
+    rows = [(prose, "good")] * 300 + [(junk, "single")] + [(junk, "bad")] * 90 + [(prose, "bad")] * 10
+    table = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judge(table).where("kept").collect()} == {i for i, (t, _) in enumerate(rows) if t == prose}
+
+
 def test_classifier_learns_and_scores_every_row(spark, docs):
     rows = [(i, ("calm river evening " if i % 2 else "BUY### NOW$$$ ") * (5 + i % 7), i % 2) for i in range(80)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
