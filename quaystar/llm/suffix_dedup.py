@@ -12,7 +12,9 @@ to the smallest hash among the 16-byte pieces inside it, which equal strings hav
 in common. Strings whose piece occurs in one document only can't repeat and are
 left out first (one small row per run of strings). The others travel as short text
 segments, equal segments as one with their smallest document, to the task that
-sorts the suffixes of that piece.
+sorts the suffixes of that piece. Where a piece has thousands of different segments,
+as at the edges of a passage that very many documents share, each string travels
+by itself, assigned to its own hash, so no task gets them all.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ MOST_BITS = 1 << 29
 BITS_PER_ROW = 1 << 15
 #: Bytes of segments whose suffixes are sorted together, unless one piece has more; small sorts stay in the processor's cache.
 SORTED_AT_ONCE = 60_000
+#: A segment's hash counts by its lowest set bit. A piece for which all of these bits were seen has some
+#: thousands of different segments. Most segments count as 0, which takes little room.
+MANY = 0b1111_1110_0000
 
 
 def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,6 +75,23 @@ def _runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray
     return (least[first] >> np.uint64(24)).astype(np.int64), text[first], first, size
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``."""
+    words = np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), strides=(1,))
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, length - 7, 8), length - 8):
+        hashes = (hashes ^ words[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _variety(data: np.ndarray, first: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
+    """Bit of ``MANY``, or 0, by which each segment counts; its first and last string tell it from others."""
+    hashes = _hashes(data, first, length) ^ _hashes(data, first + size - 1, length) * np.uint64(3) ^ size.astype(np.uint64)
+    hashes = (hashes >> np.uint64(24)).astype(np.int64)
+    return hashes & -hashes & MANY
+
+
 def _sorted(key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of keys of so many bits, and their names from 1 in that order, equal ones alike."""
     size = len(key)
@@ -175,12 +197,21 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
     """
 
     def pieces(part: pa.RecordBatch) -> dict:
-        found, text, _, _ = _runs(*text_bytes(part.column(1)), length)
-        return {"piece": np.unique(np.stack([text, found]), axis=1)[1] if len(found) else found}
-
-    rows = map_texts(docs, pieces, "piece long", slice_bytes=SLICE_BYTES)
-    shared = rows.groupBy("piece").count().where("count > 1")  # a text gives each of its pieces once
-    known = docs.sparkSession.sparkContext.broadcast(_repeated_bits(shared.select("piece").checkpoint()))
+        data, starts = text_bytes(part.column(1))
+        found, text, first, size = _runs(data, starts, length)
+        if not len(found):
+            return {"piece": found, "variety": found}
+        order = np.lexsort((found, text))
+        found, text = found[order], text[order]
+        begin = np.flatnonzero(np.r_[True, (found[1:] != found[:-1]) | (text[1:] != text[:-1])])
+        return {"piece": found[begin], "variety": np.bitwise_or.reduceat(_variety(data, first, size, length)[order], begin)}
+
+    rows = map_texts(docs, pieces, "piece long, variety long", slice_bytes=SLICE_BYTES)
+    counted = rows.groupBy("piece").agg(F.count("*").alias("texts"), F.bit_or("variety").alias("variety"))
+    shared = counted.where("texts > 1").select("piece", (F.col("variety") == MANY).alias("many")).checkpoint()  # a text gives each of its pieces once
+    context = docs.sparkSession.sparkContext
+    known = context.broadcast(_repeated_bits(shared.select("piece")))
+    varied = context.broadcast(np.sort(shared.where("many").select("piece").toArrow().column(0).to_numpy()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, SLICE_BYTES):
@@ -189,6 +220,13 @@ def _segments(docs: DataFrame, length: int) -> DataFrame:
             bit = runs[0] & (8 * len(known.value) - 1)
             kept = known.value[bit >> 3] >> (bit & 7) & 1 == 1
             found, text, first, size = (x[kept] for x in runs)
+            many = np.isin(found, varied.value)
+            if many.any():
+                count = size[many]
+                single = np.repeat(first[many] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                found = np.r_[found[~many], (_hashes(data, single, length) >> np.uint64(24)).astype(np.int64)]
+                text = np.r_[text[~many], np.repeat(text[many], count)]
+                first, size = np.r_[first[~many], single], np.r_[size[~many], np.ones_like(single)]
             raw = data.tobytes()
             segments = [raw[a : a + n + length - 1] for a, n in zip(first.tolist(), size.tolist())]
             place = (first - starts[text]) << 6 | size

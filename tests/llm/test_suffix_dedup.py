@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from quaystar.llm.suffix_dedup import _repeated_bits, remove_repeats, suffix_order
+from quaystar.llm.suffix_dedup import _repeated_bits, _segments, remove_repeats, suffix_order
 
 
 def test_suffix_order():
@@ -53,6 +54,17 @@ def test_removed_passages_match_plain_comparison(spark):
     assert got == brute_force(rows, 50)
 
 
+def test_passage_in_very_many_surroundings_is_spread(spark):
+    rng = random.Random(3)
+    passage = "the harbour lay quiet under the evening light and no boat came in before the morning"
+    rows = [(i, f"{rng.getrandbits(200):x} {passage} {rng.getrandbits(200):x}") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    groups = _segments(docs, 50).groupBy("piece").agg(F.countDistinct("segment").alias("segments"))
+    assert groups.agg(F.max("segments")).first()[0] < 10_000
+    got = sorted((*r[:4], bytes(r[4])) for r in remove_repeats(docs).collect())
+    assert got == brute_force(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
