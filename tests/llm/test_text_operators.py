@@ -1,6 +1,7 @@
 """Token operators against the tokenizer libraries, and the other text operators on small made-up rows."""
 
 import re
+import textwrap
 from collections import Counter
 from pathlib import Path
 
@@ -126,6 +127,15 @@ def test_licence_lines(spark):
     assert got == {0: [("MIT", 2)], 1: [("Apache-2.0", 1)], 2: [], 3: [], 4: []}
 
 
+def test_licences_in_long_and_wrapped_text(spark):
+    mit = next(text for name, text in licences.TEMPLATES if name == "MIT" and "sublicense" in text)
+    gpl = next(text for name, text in licences.TEMPLATES if name == "GPL-2.0-or-later")
+    texts = ["prose\n" + textwrap.fill(mit, 60), "The tool was written in spring. Released under the MIT License. It sorts letters by colour.", "// " + textwrap.fill(gpl, 50).replace("\n", "\n// ")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {(m.licence, m.line) for m in r.licences} for r in licences.scan_licences(table).collect()}
+    assert got == {0: {("MIT", 2)}, 1: {("MIT", 1)}, 2: {("GPL-2.0-or-later", 1)}}
+
+
 def test_faster_encoder_gives_the_same_ids():
     from tokenizers import Tokenizer
 
