@@ -56,7 +56,7 @@ def shingle_sets(data: np.ndarray, starts: np.ndarray, size: int) -> list[np.nda
     words, at = word_hashes(data, starts, lower=True)
     factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
-    for i, factor in enumerate(factors):
+    for i, factor in enumerate(factors if len(runs) else ()):
         runs += words[i : len(words) - size + 1 + i] * factor
     runs = mixed(runs)
     sets = []

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quaystar.llm.ngram_join import similar_documents
+from quaystar.llm.words import shingle_sets
 
 
 def brute_force(rows, words, percent):
@@ -59,3 +61,8 @@ def test_components_match_all_pairs(spark, seed, words, percent):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_text_shorter_than_a_run_has_one_shingle():
+    for text in (b"a", b"a b", b"a b c", b"a b c d"):
+        assert [len(found) for found in shingle_sets(np.frombuffer(text, np.uint8), np.array([0, len(text)]), 5)] == [1]
