@@ -10,9 +10,7 @@ from quaystar.functions.timeparse import (
     hours_between,
     is_valid_instant_text,
     local_day,
-    local_month,
     local_wall_clock,
-    local_year,
     parse_instant,
     text_day,
 )
@@ -26,9 +24,7 @@ __all__ = [
     "hours_between",
     "is_valid_instant_text",
     "local_day",
-    "local_month",
     "local_wall_clock",
-    "local_year",
     "normalised_name",
     "parse_instant",
     "percentage",

@@ -74,14 +74,6 @@ def calendar_parts(ts: Column | str, zone: str = LOCAL_ZONE) -> dict[str, Column
     }
 
 
-def local_year(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    return F.year(local_wall_clock(ts, zone))
-
-
-def local_month(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    return F.month(local_wall_clock(ts, zone))
-
-
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed hours from ``start`` to ``end`` as a double, from whole epoch seconds.
 

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.timeparse import is_valid_instant_text
+from quaystar.sources.exports import parsed_files
 
 #: Columns of codes, kept as text so that their leading zeros survive.
 PINNED = ("Code UIC", "Code INSEE département")
@@ -18,20 +14,8 @@ PINNED = ("Code UIC", "Code INSEE département")
 
 def exported_values(exports: DataFrame) -> DataFrame:
     """``source``, ``column_name`` and ``value`` of every field, and one empty value per column of each file."""
-    names = ["source", "column_name", "value"]
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(1 << 31)
-        for batch in batches:
-            for source, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                records = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), delimiter=";")
-                header = next(records, [])
-                rows = [(source, name, "") for name in header]
-                rows += [(source, name, value) for record in records for name, value in zip(header, record)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], names=names)
-
-    return exports.select("source", "content").mapInArrow(read, "source string, column_name string, value string")
+    fields = parsed_files(exports, "source").select("source", F.explode("record").alias("column_name", "value"))
+    return fields.fillna("", "value")
 
 
 def raw_text_type_inference(spark: SparkSession, sources_dir: str) -> DataFrame:

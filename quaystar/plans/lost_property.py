@@ -126,9 +126,10 @@ def typed_loss_reports(raw: DataFrame) -> DataFrame:
     )
 
 
-def typed_found_reports(raw: DataFrame) -> DataFrame:
-    """Found-item reports typed like loss reports, plus the recovery instant (NULL if never)."""
+def typed_found_reports(raw: DataFrame, *about: str) -> DataFrame:
+    """Found-item reports typed like loss reports, plus the recovery instant (NULL if never); columns ``about`` stay as they are."""
     return raw.select(
+        *about,
         parse_instant("date").alias("date_and_time"),
         parse_instant("date_restitution").alias("recovery_date"),
         F.coalesce(F.col("gare"), F.lit(DEFAULT_MEMBER)).alias("station_name"),

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaystar.plans.lost_property import LostPropertySources, flatten_registry, repaired_temperatures_reported
+from quaystar.plans.lost_property import LostPropertySources, flatten_registry, repaired_temperatures_reported, typed_found_reports
 from quaystar.plans.star_schema import build_table
+from quaystar.sources.exports import published_reports
 
 
 def loss_reports_typed_load(spark: SparkSession, sources_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def found_reports_typed_load(spark: SparkSession, sources_dir: str) -> DataFrame
     return LostPropertySources(spark, sources_dir).typed_found
 
 
+def published_reports_load(spark: SparkSession, sources_dir: str) -> DataFrame:
+    """Loss and found reports from the files that the service publishes, in one typed table."""
+    reports = published_reports(spark.read.parquet(f"{sources_dir}/export_files.parquet"))
+    return typed_found_reports(reports, "file_name", "source")
+
+
 def station_registry_flatten(spark: SparkSession, sources_dir: str) -> DataFrame:
     """The eleven used registry fields as typed columns, with no default row and no checks."""
     return flatten_registry(LostPropertySources(spark, sources_dir).raw_registry)

@@ -19,13 +19,15 @@ def read_delimited(
     sep: str = ";",
     mode: str = "PERMISSIVE",
     enforce_schema: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header and a declared schema, rename columns, fill NULLs.
 
     Columns bind by position to the declared schema; with the default permissive mode
     a value that does not parse becomes NULL and the row is kept. Inside a quoted field
     two quotes mean one, and backslashes are ordinary. Surrounding blanks
-    are kept: names typed with trailing blanks are data.
+    are kept: names typed with trailing blanks are data. With ``multi_line`` quoted
+    fields may hold line breaks; each file is then read by one task.
     """
     df = (
         spark.read.schema(schema)
@@ -34,6 +36,7 @@ def read_delimited(
         .option("escape", '"')
         .option("mode", mode)
         .option("enforceSchema", enforce_schema)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
