@@ -7,6 +7,7 @@ stays inside whole-stage code generation and adds no shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from quaystar.workspace import stored
+
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 
@@ -74,6 +77,22 @@ def add_surrogate_key(df: DataFrame, name: str, offset: int = 0) -> DataFrame:
     return df.withColumn(name, ids + F.lit(offset) if offset else ids)
 
 
+def add_dense_key(df: DataFrame, name: str, first: int = 0) -> tuple[DataFrame, int]:
+    """Number the rows ``first``, ``first + 1`` and so on without gaps; also return the next free id.
+
+    The rows are stored once, so that counting and numbering see the same partitions. Only one
+    count per partition reaches the driver.
+    """
+    slice_and_row = stored(df.withColumn("_place", F.monotonically_increasing_id()), "numbered-rows")
+    in_slice = F.shiftright("_place", 33).alias("_slice")
+    sizes = slice_and_row.groupBy(in_slice).count().orderBy("_slice").collect()
+    starts = list(accumulate((row["count"] for row in sizes), initial=first))
+    offsets = df.sparkSession.createDataFrame([(row["_slice"], at) for row, at in zip(sizes, starts)], "_slice long, _start long")
+    numbered = slice_and_row.withColumn("_slice", in_slice).join(F.broadcast(offsets), "_slice")
+    id_of_row = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.withColumn(name, id_of_row).drop("_slice", "_start", "_place"), starts[-1]
+
+
 def stack_columns(parts: Sequence[tuple[DataFrame, str]], name: str) -> DataFrame:
     """Stack single columns of several tables into one column called ``name``, all rows kept."""
     frames = [df.select(F.col(c).alias(name)) for df, c in parts]
