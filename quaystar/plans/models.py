@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaystar.functions.timeparse import calendar_parts, local_day
@@ -108,27 +108,32 @@ def daily_station_counts(loss_fact: DataFrame) -> DataFrame:
     )
 
 
-def weekday_mean_forecast(
-    daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8, last_day: date | None = None
+def _fading(end: date, half_life_days: int) -> Column:
+    """Weight of a ``day``: one at ``end``, half of it ``half_life_days`` earlier."""
+    return F.pow(F.lit(0.5), F.date_diff(F.lit(end), "day") / F.lit(half_life_days))
+
+
+def weekday_forecast(
+    daily: DataFrame, horizon_days: int = 28, half_life_days: int = 365, last_day: date | None = None
 ) -> DataFrame:
-    """Forecast each station's daily count as the mean of the same weekday over the last weeks.
+    """Forecast each station's daily count as the mean of the same weekday over the whole history, recent days weighing more.
 
-    Days with no declaration count as 0: the mean divides the weekday's total by the
-    number of weeks, so the missing days need not be materialised. Future days are
-    generated per station with ``sequence``, with no join against a calendar. Counts
-    after ``last_day`` (by default the last day with a declaration) are not used, but
-    their stations are forecast too.
+    The state per station and weekday is one weighted sum, so partial sums merge, and those of an earlier
+    day only need fading before new days are added. Days with no declaration count as 0 through the
+    weights of the calendar and need no rows. Future days are generated per station with ``sequence``. Counts
+    after ``last_day`` (by default the last day with a declaration) are not used, but their stations are forecast too.
     """
-    end = last_day or daily.agg(F.max("day")).first()[0]
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    end = last_day or last
     if end is None:
         return daily.sparkSession.createDataFrame(
             [], "station_id string, day date, weekday string, forecast_losses double"
         )
-    start = F.date_sub(F.lit(end), history_weeks * 7 - 1)
-    recent = daily.where(F.col("day").between(start, F.lit(end)))
-    means = recent.groupBy("station_id", F.dayofweek("day").alias("_dow")).agg(
-        (F.sum("losses") / F.lit(float(history_weeks))).alias("forecast_losses")
-    )
+    weekday, weight = F.dayofweek("day").alias("_dow"), _fading(end, half_life_days)
+    state = daily.where(F.col("day") <= F.lit(end)).groupBy("station_id", weekday).agg(F.sum(F.col("losses") * weight).alias("_losses"))
+    calendar = daily.sparkSession.range(1).select(F.explode(F.sequence(F.lit(min(first, end)), F.lit(end))).alias("day"))
+    weights = calendar.groupBy(weekday).agg(F.sum(weight).alias("_days"))  # seven rows
+    means = state.join(F.broadcast(weights), "_dow").select("station_id", "_dow", (F.col("_losses") / F.col("_days")).alias("forecast_losses"))
     stations = daily.select("station_id").distinct()
     future = stations.select(
         "station_id",
@@ -147,13 +152,13 @@ def weekday_mean_forecast(
 
 def daily_loss_volume_forecast(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Daily loss declarations per station forecast for the four weeks after the last observed day."""
-    return weekday_mean_forecast(daily_station_counts(LostPropertySources(spark, sources_dir).loss_fact))
+    return weekday_forecast(daily_station_counts(LostPropertySources(spark, sources_dir).loss_fact))
 
 
-def forecast_backtest(daily: DataFrame, horizon_days: int = 28, history_weeks: int = 8) -> DataFrame:
-    """Hold out the last ``horizon_days`` of history, forecast them from the weeks before, and score.
+def forecast_backtest(daily: DataFrame, horizon_days: int = 28, half_life_days: int = 365) -> DataFrame:
+    """Hold out the last ``horizon_days`` of history, forecast them from the days before, and score.
 
-    One row per station: the root mean squared error of the weekday-mean forecast
+    One row per station: the root mean squared error of the weekday forecast
     over the held-out days, and that of forecasting zero, as a floor any forecast
     should beat. Squared error suits a mean forecast; with daily counts below one,
     absolute error would favour always forecasting zero. Days without a declaration
@@ -165,7 +170,7 @@ def forecast_backtest(daily: DataFrame, horizon_days: int = 28, history_weeks: i
             [], "station_id string, held_out_days int, forecast_rmse double, zero_rmse double"
         )
     cutoff = end - timedelta(days=horizon_days)
-    forecast = weekday_mean_forecast(daily, horizon_days, history_weeks, cutoff)
+    forecast = weekday_forecast(daily, horizon_days, half_life_days, cutoff)
     actual = daily.where(F.col("day") > cutoff).select("station_id", "day", "losses")
     joined = forecast.join(actual, ["station_id", "day"], "left").fillna(0, subset=["losses"])
     return joined.groupBy("station_id").agg(

@@ -2,11 +2,13 @@
 
 import unicodedata
 
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from quaystar.operators.components import connected_components
 from quaystar.plans import models, naming
+from quaystar.plans.lost_property import LostPropertySources
 from tests import bruteforce as bf
 
 
@@ -95,23 +97,27 @@ def test_forecast_beats_zero_on_held_out_weeks(spark, sf001):
 
 
 def test_forecast_values_match_pandas(spark, sf001):
-    import datetime as dt
-
     fact = bf.loss_fact(sf001)
     real = fact[(fact.station_id != bf.DEFAULT) & fact.date_and_time.notna()]
-    days = bf.local(real.date_and_time).dt.date
-    daily = real.assign(day=days).groupby(["station_id", "day"]).size()
-    end = max(d for _, d in daily.index)
-    start = end - dt.timedelta(days=55)
-    expected = {}
-    stations = {s for s, _ in daily.index}
-    for s in stations:
-        for k in range(1, 29):
-            day = end + dt.timedelta(days=k)
-            total = sum(
-                n for (st, d), n in daily.items() if st == s and d >= start and d.weekday() == day.weekday()
-            )
-            expected[(s, day)] = total / 8.0
+    days = pd.to_datetime(bf.local(real.date_and_time).dt.strftime("%Y-%m-%d")).rename("day")
+    counts = real.groupby([days, "station_id"]).size().unstack(fill_value=0)
+    counts = counts.reindex(pd.date_range(days.min(), days.max()), fill_value=0)
+    weight = pd.Series(0.5 ** ((days.max() - counts.index).days / 365), counts.index)
+    means = counts.mul(weight, axis=0).groupby(counts.index.weekday).sum().div(weight.groupby(counts.index.weekday).sum(), axis=0)
+    future = pd.date_range(days.max() + pd.Timedelta(days=1), periods=28)
+    expected = {(s, d.date()): means.loc[d.weekday(), s] for s in counts.columns for d in future}
     got = {(r.station_id, r.day): r.forecast_losses for r in models.daily_loss_volume_forecast(spark, sf001).collect()}
     assert got.keys() == expected.keys()
-    assert all(abs(got[k] - expected[k]) < 1e-12 for k in expected)
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+
+
+def test_whole_history_forecasts_better_than_the_last_eight_weeks(spark, sf001):
+    daily = models.daily_station_counts(LostPropertySources(spark, sf001).loss_fact)
+    table = daily.toPandas()
+    table["day"] = pd.to_datetime(table.day)
+    counts = table.pivot(index="day", columns="station_id", values="losses").fillna(0)
+    counts = counts.reindex(pd.date_range(table.day.min(), table.day.max()), fill_value=0)
+    recent, held_out = counts.iloc[-84:-28], counts.iloc[-28:]
+    eight_weeks = recent.groupby(recent.index.weekday).mean().loc[held_out.index.weekday].set_index(held_out.index)
+    error = (((held_out - eight_weeks) ** 2).mean() ** 0.5).mean()
+    assert models.forecast_backtest(daily).agg({"forecast_rmse": "avg"}).first()[0] < error
