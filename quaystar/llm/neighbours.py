@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-RANGE_ROWS = 20_000
+RANGE_ROWS = 4_000
 
 
 def with_next(docs: DataFrame, **derived: Column) -> DataFrame:

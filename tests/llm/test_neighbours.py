@@ -5,7 +5,7 @@ import pytest
 from quaystar.llm import neighbours
 
 
-@pytest.mark.parametrize("range_rows", [3, 20_000])
+@pytest.mark.parametrize("range_rows", [3, 4_000])
 def test_every_row_gets_the_next_one(spark, monkeypatch, range_rows):
     monkeypatch.setattr(neighbours, "RANGE_ROWS", range_rows)
     ids = [*range(40), 10**15, 10**15 + 1, -5, 7, 7, None, None]
