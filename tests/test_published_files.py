@@ -23,7 +23,7 @@ def text(records, **style):
 def test_every_field_stays_as_typed(spark):
     styles = {"lf": dict(lineterminator="\n"), "crlf": dict(lineterminator="\r\n"), "quoted": dict(lineterminator="\n", quoting=csv.QUOTE_ALL)}
     files = [(name, "loss_reports", text(RECORDS, **style)) for name, style in styles.items()]
-    files += [("mark", "loss_reports", "﻿" + text(RECORDS).rstrip()), ("none", "loss_reports", text([])), ("empty", "loss_reports", "")]
+    files += [("mark", "loss_reports", "\ufeff" + text(RECORDS).rstrip()), ("none", "loss_reports", text([])), ("empty", "loss_reports", "")]
     turned = "Gare;Date et heure de restitution;Date\nAlpha;2020-01-02T10:00:00+01:00;never\n;;\n"
     files += [("turned", "found_reports", turned), ("other", "station_registry", "[]")]
     table = spark.createDataFrame(files, "file_name string, source string, content string")
@@ -40,7 +40,7 @@ def test_every_field_stays_as_typed(spark):
 
 def test_all_published_records_are_loaded(spark, sf0001):
     files = spark.read.parquet(f"{sf0001}/export_files.parquet").where("source like '%_reports'").collect()
-    expected = {f.file_name: len(list(csv.reader(io.StringIO(f.content.removeprefix("﻿"), newline=""), delimiter=";"))) - 1 for f in files}
+    expected = {f.file_name: len(list(csv.reader(io.StringIO(f.content.removeprefix("\ufeff"), newline=""), delimiter=";"))) - 1 for f in files}
     counts = published_reports_load(spark, sf0001).groupBy("file_name").agg(F.count(F.lit(1)))
     assert dict(map(tuple, counts.collect())) == {name: n for name, n in expected.items() if n}
 
