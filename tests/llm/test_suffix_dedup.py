@@ -59,12 +59,35 @@ def test_passage_in_very_many_surroundings_is_spread(spark):
     passage = "the harbour lay quiet under the evening light and no boat came in before the morning"
     rows = [(i, f"{rng.getrandbits(200):x} {passage} {rng.getrandbits(200):x}") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
-    groups = _segments(docs, 50).groupBy("piece").agg(F.countDistinct("segment").alias("segments"))
+    groups = _segments(docs, 50)[0].groupBy("piece").agg(F.countDistinct("segment").alias("segments"))
     assert groups.agg(F.max("segments")).first()[0] < 10_000
     got = sorted((*r[:4], bytes(r[4])) for r in remove_repeats(docs).collect())
     assert got == brute_force(rows, 50)
 
 
+def test_rows_without_id_stay_whole(spark):
+    passage = "a lamp burned in the window of the lock keeper's house all through the night"
+    docs = spark.createDataFrame([(None, passage), (None, passage), (4, "x " + passage), (5, passage + "é")], "doc_id long, text string")
+    got = sorted(((r.doc_id or 0, r.kept) for r in remove_repeats(docs, as_text=True).collect()))
+    assert got == [(0, passage), (0, passage), (4, "x " + passage), (5, "é")]
+
+
+def test_pieces_at_both_ends_and_between_repeats(spark):
+    rng = random.Random(23)
+    core = bytes(rng.choices(range(97, 123), k=50)).decode()  # one string of exactly the shortest length
+    texts = [f"{rng.getrandbits(160):x}{core}{rng.getrandbits(160):x}" for _ in range(40)]
+    texts += [f"{rng.getrandbits(160):x}{core[:49]}{rng.getrandbits(160):x}" for _ in range(9)]
+    period = core[:20] * 12  # its pieces occur many times in one run
+    texts += [f"{rng.getrandbits(rng.randint(1, 90)):x}{period[rng.randint(0, 90):rng.randint(120, 240)]}" for _ in range(40)]
+    for _ in range(60):
+        shared = "".join(rng.choices("abcdefgh", k=rng.randint(48, 56)))
+        texts += [f"{rng.getrandbits(80):x}{shared}{rng.getrandbits(80):x}" for _ in range(2)]
+    rows = list(enumerate(texts))
+    rng.shuffle(rows)
+    got = sorted((*r[:4], bytes(r[4])) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == brute_force(rows, 50)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
