@@ -7,10 +7,8 @@ their original columns.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from quaystar.llm.ngram_join import similar_documents
 from quaystar.llm.packing import packed_documents
@@ -41,15 +39,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sources_dir: s
     return _without(docs, similar_documents(docs, words=5, percent=80).where("doc_id <> component_id"))
 
 
-@F.arrow_udf(StringType())
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    """Text of the bytes; what a cut left of a character is dropped."""
-    return pa.array([text.as_py().decode("utf-8", "ignore") if text.is_valid else None for text in kept], pa.string())
-
-
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sources_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that a document with a smaller id holds too."""
-    kept = remove_repeats(docs).select("doc_id", _whole_characters("kept").alias("text"))
+    """Cut passages of 50 bytes or more that a document with a smaller id holds too; a character cut in two goes whole."""
+    kept = remove_repeats(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
     others = docs.drop("text", "n_chars").dropDuplicates(["doc_id"])
     return join_on_id(kept, others).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
