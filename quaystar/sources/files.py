@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quaystar.operators.transforms import fill_nulls, rename_columns
@@ -90,19 +91,35 @@ def infer_delimited_schema(
     )
 
 
+def deal_to_directories(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal rows to tasks for a write partitioned by ``partition_by``, with few files and even tasks.
+
+    All rows of a value of the first column go to one task, which writes its directories whole. Values with
+    more rows than a task's even share are dealt out by directory instead, and directories with more rows
+    than that by row, into as many files as they have shares. So however large the table grows, it has
+    fewer than one file per directory and task more than it has directories.
+    """
+    first, tasks = partition_by[0], int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = df.groupBy(*(F.col(c).alias(f"_of_{c}") for c in partition_by)).agg(F.count(F.lit(1)).alias("_rows"))
+    share = sizes.agg((F.sum("_rows") / tasks).alias("_share"))
+    of_first = F.sum("_rows").over(Window.partitionBy(f"_of_{first}"))
+    large = sizes.withColumn("_of_first", of_first).crossJoin(F.broadcast(share)).where("_of_first > _share")
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partition_by]
+    file = F.pmod(F.xxhash64(*(c for c in df.columns if c not in partition_by)), F.ceil(F.col("_rows") / F.col("_share")))
+    place = F.when(F.col("_rows").isNotNull(), F.xxhash64(*partition_by, file)).alias("_place")
+    return df.join(F.broadcast(large), same, "left").select(*df.columns, place).repartition(tasks, first, "_place").drop("_place")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write a Parquet table, replacing it in full by default.
 
-    Partitioned tables are rebalanced on their partition columns first: rows of one
-    directory meet in few tasks, so each directory gets few files, and adaptive
-    execution splits a partition value that holds a large share of the rows instead
-    of leaving it to one task.
+    Rows of partitioned tables are dealt out by directory first, so each directory gets one file, or a
+    few if it holds a large share of the rows, and all tasks create equally many.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        deal_to_directories(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
