@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quaystar.operators.profiling import union_all
 from quaystar.plans import analytics
-from quaystar.plans.star_schema import TABLES, build_star_schema, read_star_table, written_row_counts
+from quaystar.plans.lost_property import LostPropertySources
+from quaystar.plans.star_schema import TABLES, build_from_sources, read_star_table, written_row_counts
 from quaystar.workspace import fresh_dir
 
 
@@ -37,5 +38,5 @@ def report_from(spark: SparkSession, root: str) -> DataFrame:
 def written_star_schema_report(spark: SparkSession, sources_dir: str) -> DataFrame:
     """Build and write the star schema, then report from its files only."""
     root = fresh_dir(spark, "star_schema")
-    build_star_schema(spark, sources_dir, root)
+    build_from_sources(LostPropertySources(spark, sources_dir), root)
     return report_from(spark, root)
