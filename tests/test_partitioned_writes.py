@@ -3,9 +3,12 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from quaystar.sources.files import read_table, write_table
+from quaystar.sources.versions import write_folder
 
 
 def test_tasks_share_the_directories_and_large_ones_are_split(spark, scratch):
@@ -23,3 +26,18 @@ def test_tasks_share_the_directories_and_large_ones_are_split(spark, scratch):
     per_task = Counter(f.name.split("-")[1] for f in files)
     assert len(per_task) > tasks / 2 and max(per_task.values()) < len(files) / 2
     assert sorted(map(str, read_table(spark, f"{scratch}/t", rows.schema).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_partitioned_tables_have_no_checksum_files_but_checksums(spark, scratch):
+    rows = spark.range(40).selectExpr("id", "string(id % 4) as station")
+    write_table(rows, f"{scratch}/t", ("station",))
+    write_folder(rows, scratch, "versioned", "first", ("station",))
+    files = list(Path(scratch).rglob("*.parquet"))
+    assert len(files) >= 8 and not list(Path(scratch).rglob(".*.parquet.crc"))
+
+    ids = pq.read_metadata(files[0]).row_group(0).column(0)
+    damaged = bytearray(files[0].read_bytes())
+    damaged[(ids.dictionary_page_offset or ids.data_page_offset) + ids.total_compressed_size - 1] ^= 1  # made up for the test: a bit of the last page has changed
+    files[0].write_bytes(damaged)
+    with pytest.raises(OSError, match="CRC"):
+        pq.read_table(files[0], page_checksum_verification=True, partitioning=None)
