@@ -41,3 +41,26 @@ def test_partitioned_tables_have_no_checksum_files_but_checksums(spark, scratch)
     files[0].write_bytes(damaged)
     with pytest.raises(OSError, match="CRC"):
         pq.read_table(files[0], page_checksum_verification=True, partitioning=None)
+
+
+def test_names_and_values_are_those_of_the_spark_writer(spark, scratch):
+    # Made-up values: everything that directory names escape, NULL and empty text, and a time of the old calendar.
+    texts = ["a/b:c=d", "é [1] ^{2}%41", "q'\"?*#\\", " ", "", None, "\t\x7f"]
+    rows = spark.createDataFrame([(i, t, i % 2 or None) for i, t in enumerate(texts * 3)], "id long, kind string, n int")
+    rows = rows.selectExpr("*", "timestamp'1500-01-01 00:00:00' as time", "array(id) as ids")
+    rows.write.partitionBy("kind", "n").parquet(f"{scratch}/spark")
+    for mode in ("overwrite", "overwrite", "append"):
+        write_table(rows, f"{scratch}/t", ("kind", "n"), mode)
+    directories = [{str(f.parent.relative_to(top)) for f in top.rglob("*.parquet")} for top in (Path(scratch, "spark"), Path(scratch, "t"))]
+    assert directories[0] == directories[1]
+    expected = sorted(map(str, read_table(spark, f"{scratch}/spark", rows.schema).collect() * 2))
+    assert sorted(map(str, read_table(spark, f"{scratch}/t", rows.schema).collect())) == expected
+    assert not list(Path(scratch, "t").glob("_written-*"))
+
+
+def test_many_directories_take_no_process_each(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "string(id) as station")
+    threads = spark._jvm.java.lang.management.ManagementFactory.getThreadMXBean()
+    before = threads.getTotalStartedThreadCount()  # Java starts threads for each process
+    write_table(rows, f"{scratch}/t", ("station",))
+    assert threads.getTotalStartedThreadCount() - before < 500
