@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quaystar.plans.star_schema import SPECS, read_star_table
 from quaystar.sources.files import read_table, write_table
 from quaystar.sources.versions import write_folder
 
@@ -45,7 +46,7 @@ def test_partitioned_tables_have_no_checksum_files_but_checksums(spark, scratch)
 
 def test_names_and_values_are_those_of_the_spark_writer(spark, scratch):
     # Made-up values: everything that directory names escape, NULL and empty text, and a time of the old calendar.
-    texts = ["a/b:c=d", "é [1] ^{2}%41", "q'\"?*#\\", " ", "", None, "\t\x7f"]
+    texts = ["a/b:c=d", "é [1] ^{2}%41", "q'\"?*#\\", " ", "1+1%2B", "", None, "\t\x7f"]
     rows = spark.createDataFrame([(i, t, i % 2 or None) for i, t in enumerate(texts * 3)], "id long, kind string, n int")
     rows = rows.selectExpr("*", "timestamp'1500-01-01 00:00:00' as time", "array(id) as ids")
     rows.write.partitionBy("kind", "n").parquet(f"{scratch}/spark")
@@ -54,7 +55,8 @@ def test_names_and_values_are_those_of_the_spark_writer(spark, scratch):
     directories = [{str(f.parent.relative_to(top)) for f in top.rglob("*.parquet")} for top in (Path(scratch, "spark"), Path(scratch, "t"))]
     assert directories[0] == directories[1]
     expected = sorted(map(str, read_table(spark, f"{scratch}/spark", rows.schema).collect() * 2))
-    assert sorted(map(str, read_table(spark, f"{scratch}/t", rows.schema).collect())) == expected
+    for read_from_paths in ((), ("kind", "n")):
+        assert sorted(map(str, read_table(spark, f"{scratch}/t", rows.schema, read_from_paths).collect())) == expected
     assert not list(Path(scratch, "t").glob("_written-*"))
 
 
@@ -64,3 +66,14 @@ def test_many_directories_take_no_process_each(spark, scratch):
     before = threads.getTotalStartedThreadCount()  # Java starts threads for each process
     write_table(rows, f"{scratch}/t", ("station",))
     assert threads.getTotalStartedThreadCount() - before < 500
+
+
+def test_facts_are_read_without_a_list_of_partitions(spark, scratch):
+    rows = spark.range(4).selectExpr("id as declaration_id", "'00' || id as station_id", "'a+b: c' as property_type")
+    rows = rows.selectExpr("*", *(f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in SPECS["loss_declaration"].schema if f.name not in rows.columns))
+    rows = rows.select(*SPECS["loss_declaration"].schema.fieldNames())
+    write_table(rows, f"{scratch}/loss_declaration", ("station_id", "property_type"))
+    fact = read_star_table(spark, scratch, "loss_declaration")
+    assert sorted(map(str, fact.collect())) == sorted(map(str, rows.collect()))
+    scan = fact._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+    assert scan.partitionSchema().isEmpty()
