@@ -21,6 +21,27 @@ def _cols(keys: Sequence[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
+def deal_by_key(df: DataFrame, *keys: str, times: int = 1) -> DataFrame:
+    """Deal rows to ``times`` as many tasks as a shuffle has, by ``keys``, before grouping by these and maybe more columns.
+
+    For keys that few rows share. Combining such rows map-side removes next to nothing, yet a task holds every
+    key of its input split, and well compressed files have many millions of rows in a split. Dealt out first,
+    a task holds its even share, and grouping needs no further exchange.
+    """
+    return df.repartition(times * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, in tasks that hold an even share of them, though some values may be very frequent.
+
+    Repeats of a value are first removed in many tasks at once, so that none has to read them all.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.withColumn("_share", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
+    fewer = deal_by_key(spread, *df.columns, "_share").distinct().drop("_share")
+    return deal_by_key(fewer, *df.columns).distinct()
+
+
 def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "count") -> DataFrame:
     """Rows per group, the NULL group included."""
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(name))

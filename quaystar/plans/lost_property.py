@@ -37,6 +37,7 @@ from quaystar.functions.timeparse import (
     parse_instant,
 )
 from quaystar.operators import quality
+from quaystar.operators.aggregates import distinct_rows
 from quaystar.operators.transforms import add_surrogate_key, append_default_member, stack_columns
 from quaystar.sources import exports
 from quaystar.sources.raw import read_source
@@ -242,9 +243,9 @@ def time_dimension(raw_loss: DataFrame, raw_found: DataFrame, zone: str = LOCAL_
 
     Instants come from the raw reports, before any repair or join, so the table also
     holds instants of reports the facts drop. Deduplication runs before the parts
-    are derived; partial aggregation removes repeats before the shuffle.
+    are derived, in tasks whose memory does not depend on the size of input splits.
     """
-    return with_time_parts(observed_instants(raw_loss, raw_found).distinct(), zone)
+    return with_time_parts(distinct_rows(observed_instants(raw_loss, raw_found)), zone)
 
 
 def time_checks() -> list[quality.Check]:
