@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quaystar.operators import profiling
 from quaystar.operators.aggregates import distinct_rows
 from quaystar.plans import lost_property as lp
 
@@ -31,3 +32,9 @@ def test_distinct_instants(spark, reports):
 def test_distinct_rows_with_a_frequent_value(spark):
     df = spark.range(5000).select(F.when(F.col("id") % 5 == 0, F.col("id")).alias("n"))
     assert sorted((r.n for r in distinct_rows(df).collect()), key=lambda n: (n is not None, n)) == [None, *range(0, 5000, 5)]
+
+
+def test_surplus_rows(spark, reports):
+    out = profiling.duplicate_rows(reports, "reports")
+    assert _dealt_before_grouping(out)
+    assert [tuple(r) for r in out.collect()] == [("reports", 3)]
