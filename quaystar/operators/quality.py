@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from quaystar.functions.numeric import clamp_lower_bound
+from quaystar.operators.aggregates import deal_by_key
 
 REPORT_SCHEMA = StructType(
     [
@@ -37,6 +38,8 @@ class Check:
     name: str
     observed: Column
     passes: Callable[[Column], Column]
+    #: Columns whose values the check compares with each other, if any.
+    among: tuple[str, ...] = ()
 
 
 def non_empty() -> Check:
@@ -47,11 +50,13 @@ def non_empty() -> Check:
 def unique_key(*keys: str) -> Check:
     """Passes when no key value repeats; observed is rows minus distinct key values.
 
-    Wrapping the key in a struct makes NULL count as one value: one NULL key passes,
-    two fail.
+    NULL counts as one value: one NULL key passes, two fail.
     """
-    surplus = F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(k) for k in keys]))
-    return Check("unique_key", surplus, lambda o: o == 0)
+    if len(keys) == 1:
+        distinct = F.count_distinct(keys[0]) + F.coalesce(F.max(F.col(keys[0]).isNull().cast("int")), F.lit(0))
+    else:
+        distinct = F.count_distinct(F.struct(*keys))
+    return Check("unique_key", F.count(F.lit(1)) - distinct, lambda o: o == 0, keys)
 
 
 def minimum_above(column: str, threshold: float, where: Column | None = None, name: str | None = None) -> Check:
@@ -70,7 +75,12 @@ def count_where(name: str, condition: Column) -> Check:
 
 
 def check_report(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:
-    """Evaluate ``checks`` on ``df`` in one aggregate and return one report row per check."""
+    """Evaluate ``checks`` on ``df`` in one aggregate and return one report row per check.
+
+    Rows are dealt out by a key that must be unique, so no task holds the keys of a whole input split.
+    """
+    if among := next((c.among for c in checks if c.among), ()):
+        df = deal_by_key(df, *among)
     agg = df.agg(*[c.observed.cast("double").alias(f"_c{i}") for i, c in enumerate(checks)])
     rows = [
         F.struct(

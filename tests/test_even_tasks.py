@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quaystar.operators import profiling
+from quaystar.operators import profiling, quality
 from quaystar.operators.aggregates import distinct_rows
 from quaystar.plans import lost_property as lp
 
@@ -38,3 +38,9 @@ def test_surplus_rows(spark, reports):
     out = profiling.duplicate_rows(reports, "reports")
     assert _dealt_before_grouping(out)
     assert [tuple(r) for r in out.collect()] == [("reports", 3)]
+
+
+def test_unique_key(spark, reports):
+    out = quality.check_report(reports, "reports", [quality.non_empty(), quality.unique_key("date")])
+    assert _dealt_before_grouping(out)
+    assert [tuple(r) for r in out.collect()] == [("reports", "non_empty", 5.0, True), ("reports", "unique_key", 3.0, False)]
