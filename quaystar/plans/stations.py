@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quaystar.functions.numeric import percentage
 from quaystar.functions.timeparse import LOCAL_ZONE, local_day
+from quaystar.operators.aggregates import deal_by_key
 from quaystar.plans.lost_property import DEFAULT_MEMBER, LostPropertySources
 
 
@@ -103,16 +104,17 @@ def leads_for_train_losses(typed_loss: DataFrame, typed_found: DataFrame, statio
     """For each day and kind of property lost at no known station: where most such items turned up in the ``days`` from then on.
 
     Items entered twice count once. Items are counted per day and station first, and each count is
-    then added to the days whose losses it can answer.
+    then added to the days whose losses it can answer, all where the items of a station and kind are together.
+    As each count becomes ``days`` rows there, that many times more tasks share them.
     """
     kind = ["property_type", "property_nature"]
     lost = typed_loss.where((F.col("station_id") == DEFAULT_MEMBER) & F.col("date_and_time").isNotNull())
     losses = lost.groupBy(local_day("date_and_time").alias("day"), *kind).agg(F.count(F.lit(1)).alias("losses"))
     names = _real_stations(stations, "station_name")
-    items = typed_found.where("date_and_time is not null").select("date_and_time", "station_id", *kind).distinct()
-    daily = items.join(names.select("station_id"), "station_id", "left_semi").groupBy(
-        local_day("date_and_time").alias("found_day"), "station_id", *kind
-    ).agg(F.count(F.lit(1)).alias("n"))
+    items = typed_found.where("date_and_time is not null").select("date_and_time", "station_id", *kind)
+    items = items.join(names.select("station_id"), "station_id", "left_semi")
+    items = deal_by_key(items, "station_id", *kind, times=days).distinct()
+    daily = items.groupBy(local_day("date_and_time").alias("found_day"), "station_id", *kind).agg(F.count(F.lit(1)).alias("n"))
     answered = F.explode(F.sequence(F.date_sub("found_day", days - 1), "found_day")).alias("day")
     weekly = daily.select("station_id", *kind, "n", answered).groupBy("day", *kind, "station_id").agg(F.sum("n").alias("found_items"))
     best = Window.partitionBy("day", *kind).orderBy(F.desc("found_items"), "station_id")

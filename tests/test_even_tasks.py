@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quaystar.operators import profiling, quality
 from quaystar.operators.aggregates import distinct_rows
 from quaystar.plans import lost_property as lp
+from quaystar.plans.stations import leads_for_train_losses
 
 REPORT = "date string, date_restitution string, gare string, code_uic string, nature_objets string, type_objets string, type_enregistrement string"
 
@@ -44,3 +45,11 @@ def test_unique_key(spark, reports):
     out = quality.check_report(reports, "reports", [quality.non_empty(), quality.unique_key("date")])
     assert _dealt_before_grouping(out)
     assert [tuple(r) for r in out.collect()] == [("reports", "non_empty", 5.0, True), ("reports", "unique_key", 3.0, False)]
+
+
+def test_leads_are_counted_where_items_of_a_kind_are_together(spark, reports):
+    stations = spark.createDataFrame([("0001", "Alpha")], "station_id string, station_name string")
+    lost = reports.withColumns({"code_uic": F.lit(None).cast("string"), "gare": F.lit(None).cast("string")})
+    out = leads_for_train_losses(lp.typed_loss_reports(lost), lp.typed_found_reports(reports), stations)
+    assert out._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1
+    assert [(r.station_id, r.found_items, r.losses) for r in out.collect()] == [("0001", 1, 3)]
